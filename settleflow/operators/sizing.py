@@ -1,0 +1,27 @@
+"""Size checks that decide between a broadcast and a shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A broadcast side is shipped whole to every executor; keep it well under the
+# executor memory.  One million narrow rows is some tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Runs ``limit(max_rows + 1).count()``, which stops scanning once the bound
+    is passed, so the check costs little even when the answer is no.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it is proven small, else unchanged.
+
+    Without the mark Spark plans a shuffle join, which works at any size.
+    """
+    return F.broadcast(df) if fits(df, max_rows) else df
