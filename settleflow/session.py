@@ -28,7 +28,15 @@ _FALLBACK_KEY = "settleflow.sharedDir"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings in ``JOB_CONF`` to ``spark`` and return it."""
+    """Apply the runtime settings in ``JOB_CONF`` to ``spark`` and return it.
+
+    Also ships this package's Python functions to executors by value, so
+    that workers run them without having the package installed.
+    """
+    import settleflow
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(settleflow)
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
