@@ -256,3 +256,86 @@ def sql_per_partition(spark: SparkSession, source_dir: str, shards: int = 36) ->
 def partition_profile(spark: SparkSession, source_dir: str, shards: int = 36) -> DataFrame:
     """How the keyed order table spreads over ``shards`` shards of order_sn, empty ones included."""
     return shard_profile(keyed_orders(spark, source_dir), F.col("order_sn"), shards)
+
+
+# -- reference SQL -------------------------------------------------------------
+# Each statement states what a job returns, over views named after the source
+# tables (stk_order, stk_old_order, sett_record).  Tests run them in DuckDB.
+
+
+def _keyed_sql(table: str) -> str:
+    return (
+        f"SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY subsys_sn, trd_date, order_sn"
+        " ORDER BY update_time DESC NULLS LAST, rec_sn DESC) = 1"
+    )
+
+
+_COLS = ", ".join(ORDER_COLUMNS)
+_A_COLS = ", ".join(f"a.{c}" for c in ORDER_COLUMNS)
+_SAME_KEY = "a.subsys_sn = b.subsys_sn AND a.trd_date = b.trd_date AND a.order_sn = b.order_sn"
+_WITH = f"WITH k AS ({_keyed_sql('stk_order')}), ko AS ({_keyed_sql('stk_old_order')}) "
+
+KEYED_ORDERS_SQL = f"{_WITH}SELECT {_COLS} FROM k"
+
+UPSERT_SQL = (
+    f"{_WITH}SELECT {_A_COLS} FROM ko a WHERE NOT EXISTS (SELECT 1 FROM k b WHERE {_SAME_KEY})"
+    f" UNION ALL SELECT {_COLS} FROM k"
+)
+
+APPEND_NEW_KEYS_SQL = (
+    f"{_WITH}SELECT {_COLS} FROM ko"
+    f" UNION ALL SELECT {_A_COLS} FROM k a WHERE NOT EXISTS (SELECT 1 FROM ko b WHERE {_SAME_KEY})"
+)
+
+KEYED_SQL_SQL = (
+    f"{_WITH}SELECT subsys_sn, trd_date, order_sn, cust_code, matched_qty, matched_amt FROM k"
+    " WHERE stk_code = 'X00001' AND matched_qty > 0"
+)
+
+PLACEMENT_JOIN_SQL = f"{_WITH}SELECT {_A_COLS} FROM k a JOIN ko b ON a.order_sn = b.order_sn"
+
+KEY_JOIN_SQL = f"{_WITH}SELECT {_A_COLS} FROM k a JOIN ko b ON {_SAME_KEY}"
+
+RAW_KEY_JOIN_SQL = f"{_WITH}SELECT {_A_COLS} FROM stk_order a JOIN ko b ON {_SAME_KEY}"
+
+QUERY_RESULTS_JOIN_SQL = (
+    f"{_WITH}SELECT {_A_COLS} FROM (SELECT * FROM k WHERE trd_id = '0B') a"
+    f" JOIN (SELECT * FROM ko WHERE order_status = '8') b ON {_SAME_KEY}"
+)
+
+BASKET_SELF_JOIN_SQL = (
+    f"{_WITH}SELECT a.subsys_sn, a.trd_date, a.order_sn, a.order_bsn, a.rec_sn, a.update_time, a.cust_code,"
+    " a.cust_name, a.stk_code, a.trd_id, a.order_status, a.order_qty, a.matched_qty, a.matched_amt"
+    " FROM k a JOIN k b ON a.order_bsn = b.order_bsn"
+)
+
+COGROUP_SQL = (
+    f"{_WITH}, l AS (SELECT trdacct AS account, list_sort(list(order_sn)) AS order_sns FROM k GROUP BY 1),"
+    " r AS (SELECT zqzh AS account, list_sort(list(DISTINCT rec_sn)) AS sett_rec_sns FROM sett_record GROUP BY 1)"
+    " SELECT coalesce(l.account, r.account) AS account,"
+    " coalesce(l.order_sns, CAST([] AS BIGINT[])) AS order_sns,"
+    " coalesce(r.sett_rec_sns, CAST([] AS VARCHAR[])) AS sett_rec_sns"
+    " FROM l FULL OUTER JOIN r ON l.account = r.account"
+)
+
+FIRST_ROWS_SQL = f"{_WITH}SELECT {_COLS} FROM k ORDER BY subsys_sn, trd_date, order_sn LIMIT 20"
+
+SQUARE_ROOT_SQL = (
+    f"{_WITH}SELECT subsys_sn, trd_date, order_sn, order_qty, sqrt(order_qty) AS root FROM k"
+    " WHERE sqrt(order_qty) < 100"
+)
+
+ODD_LOTS_SQL = f"SELECT {_COLS} FROM stk_order WHERE order_qty > 9 AND order_qty < 100"
+
+ROW_COUNT_SQL = "SELECT count(*) AS n_rows, count(*) FILTER (WHERE stk_code = 'X00001') AS n_hot FROM stk_order"
+
+SHARD_LOCAL_TOTALS_SQL = (
+    f"{_WITH}SELECT CAST(((order_sn % 36) + 36) % 36 AS INTEGER) AS shard, stk_code,"
+    " count(*) AS n_orders, sum(matched_qty) AS matched_qty FROM k GROUP BY 1, 2"
+)
+
+SHARD_PROFILE_SQL = (
+    f"{_WITH}, c AS (SELECT ((order_sn % 36) + 36) % 36 AS s, count(*) AS n FROM k GROUP BY 1)"
+    " SELECT CAST(r.i AS INTEGER) AS shard, coalesce(c.n, 0) AS rows, 36 AS n_shards,"
+    " (SELECT count(*) FROM k) AS total_rows FROM range(36) r(i) LEFT JOIN c ON c.s = r.i"
+)
