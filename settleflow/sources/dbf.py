@@ -365,6 +365,7 @@ def scan(
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     slices: int | None = None,
     latest_only: bool = True,
+    file_columns: Sequence[str] = (),
 ) -> DbfScan:
     """Decode DBF files into rows.
 
@@ -377,7 +378,8 @@ def scan(
     or that lack a required field give no rows and are listed in
     ``rejected`` with ``path``, ``modification_time`` and ``reason``.
     ``slices`` sets how many partitions the chunks are spread over (default:
-    ``spark.sql.shuffle.partitions``).
+    ``spark.sql.shuffle.partitions``).  ``file_columns`` (such as
+    ``modification_time``) are carried onto every row after ``path``.
     """
     spark = files.sparkSession
     configure(spark)
@@ -403,7 +405,7 @@ def scan(
         layout[f"_len{i}"] = F.when(at > 0, F.element_at("widths", at.cast("int")))
     good = _with_chunks(good.withColumns(layout), chunk_bytes)
 
-    carried = ["path", "record_length"] + [c for i in range(len(fields)) for c in (f"_pos{i}", f"_len{i}")]
+    carried = ["path", *file_columns, "record_length"] + [c for i in range(len(fields)) for c in (f"_pos{i}", f"_len{i}")]
     chunks = good.select(*carried, F.inline("_chunks"), F.col("header_length"), F.col("content")).select(
         *carried,
         "chunk",
@@ -442,7 +444,7 @@ def scan(
     columns: list[Column] = []
     if include_deleted:
         columns.append(F.col("deleted"))
-    columns += [F.col("path"), record_no.alias("record_no")]
+    columns += [F.col("path"), *[F.col(c) for c in file_columns], record_no.alias("record_no")]
     for i, f in enumerate(fields):
         raw = f"substring(record, _pos{i}, _len{i})"
         value = F.expr(_decode(f.dtype, raw, encoding))
