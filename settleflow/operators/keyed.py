@@ -54,10 +54,17 @@ def _same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
 
 
-def without_keys_of(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key (compared null-safely) does not occur in ``other``."""
+def without_keys_of(df: DataFrame, other: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``other``.
+
+    Plain key equality keeps the join on the key columns themselves, so two
+    sides placed alike by a key column join without a shuffle.  With
+    ``null_safe`` NULL key parts compare equal, at the price of a shuffle.
+    """
     keys = other.select(*key)
-    return df.join(keys, _same_key(df, keys, key), "left_anti")
+    if null_safe:
+        return df.join(keys, _same_key(df, keys, key), "left_anti")
+    return df.join(keys, list(key), "left_anti")
 
 
 def placed(df: DataFrame, table: KeyedTable) -> DataFrame:
@@ -91,7 +98,7 @@ def append_new_keys(
     rows = latest_versions(rows, table.key, order if order is not None else newest_first())
     if not table.exists(spark):
         return table.replace(rows)
-    fresh = without_keys_of(rows, table.open(spark), table.key)
+    fresh = without_keys_of(rows, table.open(spark), table.key, null_safe=null_keys)
     return table.append(fresh)
 
 
@@ -109,5 +116,8 @@ def upsert(batch: DataFrame, table: KeyedTable, order: Sequence[Column] | None =
         return table.replace(rows)
     existing = table.open(spark)
     kept = without_keys_of(existing, rows, table.key)
+    # Both sides are already placed by the bucket column: the stored rows by
+    # their buckets, the batch by its shuffle.  Writing the union needs no
+    # further shuffle; each bucket gets one file from each side.
     merged = kept.unionByName(rows.select(*existing.columns))
-    return table.replace(placed(merged, table))
+    return table.replace(merged)
