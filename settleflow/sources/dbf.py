@@ -32,7 +32,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,15 +105,15 @@ def file_name_starts(prefix: str) -> Column:
     return F.substring_index(F.col("path"), "/", -1).startswith(prefix)
 
 
-def _byte(pos: str) -> str:
-    """SQL for the unsigned byte at 1-based position ``pos`` of ``content``."""
-    return f"cast(conv(hex(substring(content, {pos}, 1)), 16, 10) as int)"
+def _hex_byte(k: int) -> str:
+    """SQL for the hex digits of header byte ``k`` (0-based) in ``_h``."""
+    return f"substr(_h, {2 * k + 1}, 2)"
 
 
-def _le(pos: int, n: int) -> str:
-    """SQL for the little-endian unsigned integer of ``n`` bytes at ``pos``."""
-    parts = [f"cast({_byte(str(pos + k))} as bigint) * {256 ** k}" for k in range(n)]
-    return "(" + " + ".join(parts) + ")"
+def _le(k: int, n: int) -> str:
+    """SQL for the little-endian unsigned integer of ``n`` header bytes at ``k``."""
+    digits = ", ".join(_hex_byte(k + j) for j in reversed(range(n)))
+    return f"cast(conv(concat({digits}), 16, 10) as bigint)"
 
 
 def with_header(files: DataFrame, width_overrides: Mapping[str, int] | None = None) -> DataFrame:
@@ -126,54 +126,60 @@ def with_header(files: DataFrame, width_overrides: Mapping[str, int] | None = No
     ``present_records`` (complete records present, up to the declared count),
     ``damaged`` (fewer bytes than the header promises) and ``width_mismatch``
     (1 + the sum of ``widths`` differs from the record length).
+
+    The header is read from the hex text of the first 64 KiB.  Lambdas only
+    touch their own arguments, so the file bytes are read a fixed number of
+    times per file, never once per field or record.
     """
-    df = _normalise(files)
+    df = _normalise(files).withColumn("_h", F.expr("hex(substring(content, 1, 65535))"))
     df = df.withColumns(
         {
-            "header_records": F.expr(_le(5, 4)),
-            "header_length": F.expr(_le(9, 2)).cast("int"),
-            "record_length": F.expr(_le(11, 2)).cast("int"),
+            "header_records": F.expr(_le(4, 4)),
+            "header_length": F.expr(_le(8, 2)).cast("int"),
+            "record_length": F.expr(_le(10, 2)).cast("int"),
             "_size": F.expr("octet_length(content)"),
         }
     )
-    # Field descriptors are 32 bytes each from byte 32 until the 0x0D terminator.
+    # Field descriptors: 32 bytes (64 hex digits) each from byte 32 up to the
+    # 0x0D terminator, which the padding of some writers follows.
     df = df.withColumn(
-        "_n_fields",
+        "_descs",
         F.expr(
             f"""
-            CASE WHEN header_length < 33 THEN 0 ELSE coalesce(nullif(array_position(
-                transform(sequence(0, (header_length - 33) div 32),
-                          i -> hex(substring(content, 33 + 32 * i, 1)) = '{HEADER_TERMINATOR}'),
-                true), 0) - 1, (header_length - 33) div 32) END
+            transform(regexp_extract_all(substr(_h, 65, greatest(header_length - 32, 0) * 2), '[0-9A-F]{{1,64}}', 0),
+                d -> named_struct(
+                    'term', substr(d, 1, 2) = '{HEADER_TERMINATOR}' OR length(d) < 64,
+                    'name', split_part(decode(unhex(substr(d, 1, 22)), 'ISO-8859-1'), chr(0), 1),
+                    'type', decode(unhex(substr(d, 23, 2)), 'ISO-8859-1'),
+                    'width', cast(conv(substr(d, 33, 2), 16, 10) as int),
+                    'decimals', cast(conv(substr(d, 35, 2), 16, 10) as int)))
             """
         ),
     )
-    idx = "IF(_n_fields > 0, sequence(0, _n_fields - 1), array())"
-    df = df.withColumns(
-        {
-            "field_names": F.expr(
-                f"transform({idx}, i -> split_part(decode(substring(content, 33 + 32 * i, 11),"
-                " 'ISO-8859-1'), chr(0), 1))"
-            ),
-            "field_types": F.expr(
-                f"transform({idx}, i -> decode(substring(content, 44 + 32 * i, 1), 'ISO-8859-1'))"
-            ),
-            "field_widths": F.expr(f"transform({idx}, i -> {_byte('49 + 32 * i')})"),
-            "field_decimals": F.expr(f"transform({idx}, i -> {_byte('50 + 32 * i')})"),
-        }
+    df = df.withColumn(
+        "_fields",
+        F.expr("slice(_descs, 1, coalesce(nullif(array_position(_descs.term, true), 0) - 1, size(_descs)))"),
     )
-    widths = "field_widths"
+    widths = "_fields.width"
     if width_overrides:
         cases = " ".join(
-            f"WHEN lower(field_names[i]) = '{name.lower()}' THEN {int(w)}"
-            for name, w in width_overrides.items()
+            f"WHEN lower(f.name) = '{name.lower()}' THEN {int(w)}" for name, w in width_overrides.items()
         )
-        widths = f"transform(field_widths, (w, i) -> CASE {cases} ELSE w END)"
-    df = df.withColumn("widths", F.expr(widths))
+        widths = f"transform(_fields, f -> CASE {cases} ELSE f.width END)"
+    df = df.withColumns(
+        {
+            "field_names": F.expr("_fields.name"),
+            "field_types": F.expr("_fields.type"),
+            "field_widths": F.expr("_fields.width"),
+            "field_decimals": F.expr("_fields.decimals"),
+            "widths": F.expr(widths),
+        }
+    )
     df = df.withColumns(
         {
             "offsets": F.expr(
-                "transform(widths, (w, i) -> 1 + aggregate(slice(widths, 1, i), 0, (a, x) -> a + x))"
+                "aggregate(widths, named_struct('at', cast(array() as array<int>), 'next', 1),"
+                " (s, w) -> named_struct('at', concat(s.at, array(s.next)), 'next', s.next + w), s -> s.at)"
             ),
             "present_records": F.expr(
                 "IF(record_length > 0, greatest(0L, least(header_records,"
@@ -183,53 +189,47 @@ def with_header(files: DataFrame, width_overrides: Mapping[str, int] | None = No
             "width_mismatch": F.expr("1 + aggregate(widths, 0, (a, x) -> a + x) <> record_length"),
         }
     )
-    return df.drop("_size", "_n_fields")
+    return df.drop("_size", "_h", "_descs", "_fields")
 
 
-def _with_chunks(df: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Add ``_chunks``: per chunk its index, first record, size and live records before it.
+def _chunk_rows(good: DataFrame, carried: Sequence[str], chunk_bytes: int, slices: int) -> DataFrame:
+    """One row per chunk of records, with its bytes, spread by (path, chunk).
 
-    Also adds ``live_records``, the live records among those present.
+    Adds ``chunk``, ``first`` (first record), ``n`` (records) and
+    ``live_before`` (live records of the file before the chunk).  Chunk bounds
+    come from a stepped sequence; live records are counted per chunk by an
+    explode over the chunk's flag bytes after the shuffle, prefix-summed per
+    file over the few chunk rows, and joined back on (path, chunk), which is
+    the partitioning the chunks already have.
     """
-    df = df.withColumn(
-        "_per_chunk", F.expr(f"greatest(1, {int(chunk_bytes)} div greatest(record_length, 1))")
+    per = f"greatest(1, {int(chunk_bytes)} div greatest(record_length, 1))"
+    firsts = f"IF(present_records > 0, sequence(0L, present_records - 1, cast({per} as bigint)), array())"
+    chunks = good.select(
+        *carried, "header_length", "present_records", F.expr(f"{per}").alias("_per"), "content",
+        F.posexplode(F.expr(firsts)).alias("chunk", "first"),
     )
-    df = df.withColumn(
-        "_chunks",
+    chunks = chunks.select(
+        *carried,
+        "chunk",
+        "first",
+        F.expr("least(_per, present_records - first)").alias("n"),
         F.expr(
-            """
-            IF(present_records > 0,
-               transform(sequence(0L, (present_records - 1) div _per_chunk), c -> named_struct(
-                   'chunk', c,
-                   'first', c * _per_chunk,
-                   'n', least(_per_chunk, present_records - c * _per_chunk))),
-               array())
-            """
-        ),
+            "substring(content, cast(header_length + first * record_length + 1 as int),"
+            " cast(least(_per, present_records - first) * record_length as int))"
+        ).alias("chunk_bytes"),
+    ).repartition(slices, "path", "chunk")
+    flags = chunks.select(
+        "path", "chunk", "record_length", "chunk_bytes", F.explode(F.expr("sequence(0L, n - 1)")).alias("_i")
     )
-    # Live records per chunk, from the flag bytes alone.
-    df = df.withColumn(
-        "_live",
-        F.expr(
-            f"""
-            transform(_chunks, s -> cast(size(filter(sequence(s.first, s.first + s.n - 1),
-                i -> hex(substring(content, cast(header_length + i * record_length + 1 as int), 1))
-                     <> '{DELETED_FLAG}')) as bigint))
-            """
-        ),
+    live = flags.where(
+        F.expr(f"hex(substring(chunk_bytes, cast(_i * record_length + 1 as int), 1)) <> '{DELETED_FLAG}'")
+    ).groupBy("path", "chunk").agg(F.count(F.lit(1)).alias("_live"))
+    every = chunks.select("path", "chunk").join(live, ["path", "chunk"], "left")
+    before = F.sum(F.coalesce("_live", F.lit(0))).over(
+        Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     )
-    return df.withColumns(
-        {
-            "live_records": F.expr("aggregate(_live, 0L, (a, x) -> a + x)"),
-            "_chunks": F.expr(
-                """
-                transform(_chunks, (s, k) -> named_struct(
-                    'chunk', s.chunk, 'first', s.first, 'n', s.n,
-                    'live_before', aggregate(slice(_live, 1, k), 0L, (a, x) -> a + x)))
-                """
-            ),
-        }
-    ).drop("_live", "_per_chunk")
+    offsets = every.select("path", "chunk", F.coalesce(before, F.lit(0)).cast("bigint").alias("live_before"))
+    return chunks.join(offsets, ["path", "chunk"])
 
 
 def _record_splitter(pass_through: Sequence[str]):
@@ -403,21 +403,11 @@ def scan(
         at = F.expr(f"array_position(_names_lc, '{f.source_key}')")
         layout[f"_pos{i}"] = F.when(at > 0, F.element_at("offsets", at.cast("int")) + 1)
         layout[f"_len{i}"] = F.when(at > 0, F.element_at("widths", at.cast("int")))
-    good = _with_chunks(good.withColumns(layout), chunk_bytes)
+    good = good.withColumns(layout)
 
     carried = ["path", *file_columns, "record_length"] + [c for i in range(len(fields)) for c in (f"_pos{i}", f"_len{i}")]
-    chunks = good.select(*carried, F.inline("_chunks"), F.col("header_length"), F.col("content")).select(
-        *carried,
-        "chunk",
-        "first",
-        "live_before",
-        F.expr(
-            "substring(content, cast(header_length + first * record_length + 1 as int),"
-            " cast(n * record_length as int))"
-        ).alias("chunk_bytes"),
-    )
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks = chunks.repartition(n_slices, "path", "chunk")
+    chunks = _chunk_rows(good, carried, chunk_bytes, n_slices)
 
     passed = carried + ["live_before"]
     out_schema = T.StructType(
@@ -463,19 +453,8 @@ def record_numbers(files: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     spark = files.sparkSession
     configure(spark)
     headers = with_header(latest_copies(files)).where(~F.col("damaged"))
-    good = _with_chunks(headers, chunk_bytes)
-    chunks = good.select("path", "record_length", "header_length", "content", F.inline("_chunks")).select(
-        "path",
-        "record_length",
-        "first",
-        "chunk",
-        "live_before",
-        F.expr(
-            "substring(content, cast(header_length + first * record_length + 1 as int),"
-            " cast(n * record_length as int))"
-        ).alias("chunk_bytes"),
-    )
-    chunks = chunks.repartition(slices or int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "chunk")
+    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks = _chunk_rows(headers, ["path", "record_length"], chunk_bytes, n_slices)
     passed = ["path", "record_length", "live_before"]
     schema = T.StructType(
         [
@@ -499,10 +478,20 @@ def catalog(files: DataFrame) -> DataFrame:
 
     Header layout as declared, records present against declared, live and
     deleted records among those present, and the width and damage checks.
-    Runs as a single projection over the file rows: no record is decoded.
+    Only the flag byte of each record is read; no record is decoded.
     """
     configure(files.sparkSession)
-    headers = _with_chunks(with_header(latest_copies(files)), DEFAULT_CHUNK_BYTES)
+    headers = with_header(latest_copies(files))
+    flags = headers.select(
+        "path", "header_length", "record_length", "content", F.explode(F.expr("sequence(0L, present_records - 1)")).alias("_i")
+    ).where(F.col("present_records") > 0)
+    live = flags.where(
+        F.expr(
+            "hex(substring(content, cast(header_length + _i * record_length + 1 as int), 1))"
+            f" <> '{DELETED_FLAG}'"
+        )
+    ).groupBy("path").agg(F.count(F.lit(1)).alias("live_records"))
+    headers = headers.join(live, "path", "left").withColumn("live_records", F.coalesce("live_records", F.lit(0)))
     return headers.select(
         "path",
         "modification_time",
