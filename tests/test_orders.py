@@ -122,3 +122,13 @@ def test_self_join_counts_pairs(spark):
     got = sorted(tuple(r) for r in o.self_join_on(df, "k").collect())
     want = sorted((a, x) for a, x in [(1, "a"), (1, "b"), (1, "c")] for _ in range(3)) + [(2, "d")]
     assert sorted((r[1], r[0]) for r in [(v, k) for k, v in got]) == sorted((k, v) for k, v in want)
+
+
+def test_range_filter_reaches_the_parquet_scan(spark, sf):
+    plan = o.filter_range(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(order_qty), GreaterThan(order_qty,9), LessThan(order_qty,100)]" in plan
+
+
+def test_projection_reads_only_needed_columns(spark, sf):
+    plan = o.row_count(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<stk_code:string>" in plan
