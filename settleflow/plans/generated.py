@@ -36,7 +36,7 @@ GENERATED_ORDER_COLUMNS = [
     "order_price",
 ]
 
-# Reference SQL for the generators, over DuckDB's range().
+# Result SQL for the generators, over DuckDB's range().
 GENERATED_ORDERS_SQL = """
 SELECT 'subsys_sn' AS subsys_sn, 20180101 AS trd_date, i AS order_sn, i AS rec_sn, 3 * i AS order_bsn,
        TIMESTAMP '2018-01-01 00:00:00' AS order_time, TIMESTAMP '2018-01-01 00:00:00' AS update_time,

@@ -258,7 +258,7 @@ def partition_profile(spark: SparkSession, source_dir: str, shards: int = 36) ->
     return shard_profile(keyed_orders(spark, source_dir), F.col("order_sn"), shards)
 
 
-# -- reference SQL -------------------------------------------------------------
+# -- result SQL ----------------------------------------------------------------
 # Each statement states what a job returns, over views named after the source
 # tables (stk_order, stk_old_order, sett_record).  Tests run them in DuckDB.
 

@@ -16,7 +16,7 @@ from settleflow.sinks.keyed_table import KeyedTable
 PAIR_KEY = ["id", "name"]
 PAIR_VALUE = ["name", "id", "address"]
 
-# Reference SQL for the person jobs, over a view named person.
+# Result SQL for the person jobs, over a view named person.
 KV_PAIRS_SQL = """
 SELECT struct_pack(id := id, name := name) AS key,
        struct_pack(name := name, id := id, address := address) AS value

@@ -55,7 +55,7 @@ SETT_INTEGER_COLUMNS = {
 
 EXPORT_FOLDERS = ["sett_date", "sett_file_no"]
 
-# Reference SQL over a view named sett_record.
+# Result SQL over a view named sett_record.
 FORMAT_DELIMITED_SQL = (
     "SELECT concat_ws(chr(9), "
     + ", ".join(f"coalesce({c}, '')" for c in SETT_COLUMNS)

@@ -2,7 +2,7 @@
 
 Rows are pure functions of their sequence number, a seed and a given
 timestamp, so the same parameters give the same rows on any cluster.  Values
-that the reference draws at random come from ``xxhash64`` of (seed, column
+meant to look random come from ``xxhash64`` of (seed, column
 name, number).  Column names and types follow the table whose schema is
 passed in; its rows are never read.
 """

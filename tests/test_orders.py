@@ -1,4 +1,4 @@
-"""Order ledger jobs against their reference SQL, plus plan and property checks."""
+"""Order ledger jobs against their result SQL, plus plan and property checks."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf, job, sql):
+def test_matches_result_sql(spark, sf, job, sql):
     assert_same_rows(job(spark, sf), sql, sf, TABLES)
 
 

@@ -1,4 +1,4 @@
-"""Settlement against orders reconciliation, against its reference SQL."""
+"""Settlement against orders reconciliation, against its result SQL."""
 
 import os
 
@@ -9,7 +9,7 @@ from tests.oracle import assert_same_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_reconcile_matches_reference_sql(spark, scale):
+def test_reconcile_matches_result_sql(spark, scale):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = reconcile.settlement_order_reconcile(spark, source)
     assert_same_rows(got, reconcile.RECONCILE_SQL, source, ["sett_record", "stk_order"])

@@ -72,7 +72,7 @@ def test_parse_integer_rules(spark):
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_result_sql(spark, job, sql, scale):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(job(spark, source), sql, source, ["sett_record", "person"])
 
