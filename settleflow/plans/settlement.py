@@ -102,7 +102,13 @@ def typed_settlements(records: DataFrame) -> DataFrame:
     )
 
 
-def export_settlements(records: DataFrame, path: str, charset: str = "GBK") -> TextExport:
+# Files written per sett_date/sett_file_no folder by the export.
+FILES_PER_FOLDER = 4
+
+
+def export_settlements(
+    records: DataFrame, path: str, charset: str = "GBK", files_per_folder: int | None = FILES_PER_FOLDER
+) -> TextExport:
     """Write records as tab-separated lines under ``sett_date=…/sett_file_no=…`` folders.
 
     Every line keeps all 21 fields: it is built before the folder columns are
@@ -116,6 +122,7 @@ def export_settlements(records: DataFrame, path: str, charset: str = "GBK") -> T
         partition_by=EXPORT_FOLDERS,
         charset=charset,
         rejected_path=os.path.join(path, "rejected"),
+        files_per_folder=files_per_folder,
     )
     return export
 

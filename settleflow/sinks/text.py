@@ -37,6 +37,7 @@ def write_lines(
     partition_by: Sequence[str] = (),
     charset: str = "GBK",
     rejected_path: str | None = None,
+    files_per_folder: int | None = None,
 ) -> TextExport:
     """Write ``line`` of every row of ``df`` as one text line in ``charset``.
 
@@ -44,12 +45,21 @@ def write_lines(
     written; they are returned (and saved as Parquet to ``rejected_path`` when
     given).  ``partition_by`` columns become ``name=value`` folders; copy a
     column first if the line must also contain it.  ``path`` must not exist.
+
+    Without ``files_per_folder`` every task writes one file into each folder
+    it meets.  With it, lines are first shuffled on the folder columns plus a
+    salt of that many values, so a folder gets at most that many files and a
+    large folder is still written by that many tasks.
     """
     configure(df.sparkSession)
     rows = df.withColumn("_line", line).withColumn("_ok", encodable(F.col("_line"), charset))
     good = rows.where(F.col("_ok")).select(
         F.encode("_line", charset).cast("string").alias("value"), *[F.col(c) for c in partition_by]
     )
+    if files_per_folder and partition_by:
+        salt = F.pmod(F.xxhash64("value"), F.lit(files_per_folder))
+        spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        good = good.repartition(spread, *[F.col(c) for c in partition_by], salt)
     good.write.mode("errorifexists").partitionBy(*partition_by).text(path)
     rejected = rows.where(~F.col("_ok")).drop("_ok", "_line")
     if rejected_path:
