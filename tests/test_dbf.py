@@ -249,3 +249,28 @@ def test_row_transform_runs_on_workers(spark, sf):
     loaded = statements.margin_statement_load(spark, sf)
     assert df.count() == loaded.count()
     assert df.schema["net_assets"].dataType == T.DecimalType(19, 2)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_statement_load_and_totals_match_plain_decoder(spark, scale):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    want_rows = {}
+    totals = {}
+    for path, number, values in expected_rows(sf, "RJB_"):
+        income = values.get("incomepay", decimal.Decimal("0.00")) if "incomepay" in values else decimal.Decimal("0.00")
+        row = (values["item_le000"], values["asset_d003"], values["asset_l001"], income, values["item_de002"])
+        want_rows[(path, number)] = row
+        key = (int(path.split("/")[-2]), values["item_le000"])
+        n, d, l, i = totals.get(key, (0, None, None, None))
+        add = lambda acc, v: v if acc is None else (acc if v is None else acc + v)
+        totals[key] = (n + 1, add(d, values["asset_d003"]), add(l, values["asset_l001"]), add(i, income))
+    got = {
+        (r.path, r.sn): (r.item_le000, r.asset_d003, r.asset_l001, r.incomepay, r.item_de002)
+        for r in statements.margin_statement_load(spark, sf).collect()
+    }
+    assert got == want_rows
+    got_totals = {
+        (r.stmt_date, r.item_le000): (r.n_records, r.sum_d003, r.sum_l001, r.sum_incomepay)
+        for r in statements.margin_statement_totals(spark, sf).collect()
+    }
+    assert got_totals == totals

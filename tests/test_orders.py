@@ -132,3 +132,13 @@ def test_range_filter_reaches_the_parquet_scan(spark, sf):
 def test_projection_reads_only_needed_columns(spark, sf):
     plan = o.row_count(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<stk_code:string>" in plan
+
+
+def test_shard_local_counts_add_up(spark, sf):
+    per_shard = o.sql_per_partition(spark, sf)
+    merged = {r.stk_code: r.n for r in per_shard.groupBy("stk_code").agg(F.sum("n_orders").alias("n")).collect()}
+    whole = {r.stk_code: r["count"] for r in keyed.keyed_form(o.read_table(spark, sf, "stk_order")).groupBy("stk_code").count().collect()}
+    assert merged == whole
+    profile = o.partition_profile(spark, sf).collect()
+    assert [r.shard for r in sorted(profile)] == list(range(36))
+    assert sum(r.rows for r in profile) == profile[0].total_rows == sum(whole.values())
