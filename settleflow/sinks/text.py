@@ -57,9 +57,10 @@ def write_lines(
         F.encode("_line", charset).cast("string").alias("value"), *[F.col(c) for c in partition_by]
     )
     if files_per_folder and partition_by:
+        # No fixed partition count: adaptive execution merges small partitions,
+        # and each (folder, salt) pair still lands in exactly one task.
         salt = F.pmod(F.xxhash64("value"), F.lit(files_per_folder))
-        spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        good = good.repartition(spread, *[F.col(c) for c in partition_by], salt)
+        good = good.repartition(*[F.col(c) for c in partition_by], salt)
     good.write.mode("errorifexists").partitionBy(*partition_by).text(path)
     rejected = rows.where(~F.col("_ok")).drop("_ok", "_line")
     if rejected_path:
