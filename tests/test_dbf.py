@@ -76,6 +76,7 @@ def test_decoding_rules(spark):
 
 
 def test_empty_and_damaged_files(spark):
+    # Made-up files; RJB_cut.dbf is deliberately cut short to look damaged.
     recs = [rjb_record(i) for i in range(4)]
     files = files_frame(
         spark,
