@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from settleflow.llm.words import WordHasher, mixed
 LENGTH = 4096
 AXES = 3
 BITS = 10  # of each axis
+WIDER = 4  # packing partitions hold so many times the data of others
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH) -> DataFrame:
@@ -43,7 +45,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = L
         vocabulary = spark.sparkContext.broadcast(file.read())
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     placed = rows.mapInArrow(_place, "doc_id long, text string, curve long")
-    ordered = placed.repartitionByRange(shuffle_parts(spark), "curve", "doc_id").sortWithinPartitions("curve", "doc_id")
+    # Each partition encodes its own words once, so a few large ones do less work than many small ones.
+    parts = max(1, shuffle_parts(spark) // WIDER)
+    ordered = placed.repartitionByRange(parts, "curve", "doc_id").sortWithinPartitions("curve", "doc_id")
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(_pack(vocabulary, end_id, length), schema)
 
@@ -122,7 +126,7 @@ class WordIds(dict):
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         if len(self) > self.limit:
