@@ -26,6 +26,9 @@ MIN_WORDS = 5
 POSTING = np.dtype(
     [("key", "<u8"), ("doc", "<i8"), ("line", "<u4"), ("size", "<u4"), ("place", "u1"), ("low", "<u8"), ("high", "<u8")]
 )
+WORD_BITS = np.uint64(44)  # of a word's hash; the rest of a number holds its line in a batch
+WORD_MASK = np.uint64((1 << 44) - 1)
+PAIRS_PER_POSTING = 4  # that a task lists in full; beyond, it lists the earliest match of each line
 WANTED_BITS = 24
 
 
@@ -59,10 +62,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     scanned = stored(rows.mapInArrow(_scan(min_words), "doc_id long, line int, set long, slice int, counts binary"), "lines")
     lines = scanned.where("slice is null").select("doc_id", "line", "set")
     counts = rarity.summed(scanned.where("slice is not null").select("slice", "counts"))
-    postings = rows.mapInArrow(_index(spark, counts, percent, min_words), PACKED)
-    postings = stored(postings.repartition(shuffle_parts(spark), "bucket"), "postings")
+    postings = rows.mapInArrow(_index(spark, counts, percent, min_words), PACKED).repartition(shuffle_parts(spark), "bucket")
 
-    # Each line is first compared with the earliest line that it may match.
+    # Where very many lines are alike, each is first compared with the earliest one that it may match.
     found = postings.mapInArrow(_candidates(percent, None), CANDIDATE).distinct()
     matched = stored(_verified(rows, found, percent), "matched")
     later = matched.where("same").select("doc_id", "line").distinct()
@@ -82,11 +84,6 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
 CANDIDATE = "doc_id long, line int, other_doc long, other_line int, more boolean"
 
 
-def _set_id(words: np.ndarray) -> int:
-    both = np.array([words.sum(dtype=np.uint64), np.bitwise_xor.reduce(words) + np.uint64(len(words))], np.uint64)
-    return int(mixed(mixed(both[:1]) + both[1:])[0].astype(np.int64))
-
-
 def _lines(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Document, place and text of every line of a batch."""
     parts = pc.split_pattern(batch["text"].cast(pa.large_string()), "\n")
@@ -95,6 +92,40 @@ def _lines(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return batch["doc_id"].to_numpy()[owner], np.arange(len(owner)) - starts, parts.flatten()
 
 
+class WordSets:
+    """The distinct words of many lines, laid end to end."""
+
+    def __init__(self, hasher: WordHasher, texts: pa.Array, least: int):
+        found = list(hasher.texts(texts))
+        owner = np.repeat(np.arange(len(found), dtype=np.uint64), [len(f) for f in found])
+        words = np.concatenate(found) if found else np.zeros(0, np.uint64)
+        keys = np.sort((owner << WORD_BITS) | (words & WORD_MASK))
+        keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+        owner = (keys >> WORD_BITS).astype(np.int64)
+        sizes = np.bincount(owner, minlength=len(found))
+        keep = sizes >= least
+        self.lines, self.sizes = np.flatnonzero(keep), sizes[keep]
+        self.words = keys[keep[owner]] & WORD_MASK if len(keys) else keys
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def cells(self) -> np.ndarray:
+        return rarity.cells(self.words << np.uint64(20))
+
+    def ids(self) -> np.ndarray:
+        """Identity of each set, from the sum and the xor of its words."""
+        if not len(self.lines):
+            return np.zeros(0, np.int64)
+        spread = mixed(self.words)
+        both = mixed(np.add.reduceat(spread, self.starts)) + np.bitwise_xor.reduceat(spread, self.starts)
+        return mixed(both + self.sizes.astype(np.uint64)).view(np.int64)
+
+    def chosen(self, keep: np.ndarray) -> None:
+        """Leave only some of the sets."""
+        self.words = self.words[np.repeat(keep, self.sizes)]
+        self.lines, self.sizes = self.lines[keep], self.sizes[keep]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+
 def _scan(min_words: int):
     """Identity of each line's set, and how often words occur in lines."""
 
@@ -103,17 +134,10 @@ def _scan(min_words: int):
         hasher, totals = WordHasher(), np.zeros(1 << rarity.BITS, np.int64)
         for batch in batches:
             docs, places, texts = _lines(batch)
-            rows, sets, words = [], [], []
-            for i, hashes in enumerate(hasher.texts(texts)):
-                if len(hashes) >= min_words and len(own := np.unique(hashes)) >= min_words:
-                    rows.append(i)
-                    sets.append(_set_id(own))
-                    words.append(own)
-            if rows:
-                totals += np.bincount(rarity.cells(np.concatenate(words)), minlength=len(totals))
-                kinds = (pa.int32(), pa.binary())
-                columns = [pa.array(docs[rows]), pa.array(places[rows], pa.int32()), pa.array(sets, pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(rows), k) for k in kinds)], names)
+            sets = WordSets(hasher, texts, min_words)
+            totals += np.bincount(sets.cells(), minlength=len(totals))
+            columns = [pa.array(docs[sets.lines]), pa.array(places[sets.lines], pa.int32()), pa.array(sets.ids())]
+            yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(sets.lines), k) for k in (pa.int32(), pa.binary()))], names)
         rows = rarity.count_rows(totals)
         empty = [pa.nulls(rows.num_rows, k) for k in (pa.int64(), pa.int32(), pa.int64())]
         yield pa.RecordBatch.from_arrays([*empty, rows["slice"], rows["counts"]], names)
@@ -131,22 +155,24 @@ def _index(spark: SparkSession, counts: np.ndarray, percent: int, min_words: int
         def postings():
             for batch in batches:
                 docs, places, texts = _lines(batch)
-                for doc, line, hashes in zip(docs.tolist(), places.tolist(), hasher.texts(texts), strict=True):
-                    if len(hashes) < min_words or len(words := np.unique(hashes)) < min_words:
-                        continue
-                    if (name := _set_id(words)) in seen:
-                        continue
-                    seen.add(name)
-                    size = len(words)
-                    length = size - -(-percent * size // 100) + 1
-                    rarest = words[np.argsort(table.value[rarity.cells(words)], kind="stable")[:length]]
-                    out = np.empty(length, POSTING)
-                    out["key"], out["doc"], out["line"], out["size"] = mixed(rarest), doc, line, size
-                    out["place"] = np.minimum(np.arange(length), 255)
-                    # A word flips one of 128 bits, so sets differ in at least as many words as signatures in bits.
-                    bits = np.bincount((words & np.uint64(127)).astype(np.int64), minlength=128) & 1
-                    out["low"], out["high"] = np.packbits(bits.astype(np.uint8)).view(np.uint64)
-                    yield out
+                sets = WordSets(hasher, texts, min_words)
+                names = sets.ids().tolist()
+                keep = np.array([n not in seen and not seen.add(n) for n in names], bool)
+                sets.chosen(keep)
+                if not len(sets.lines):
+                    continue
+                # A word flips one of 128 bits, so sets differ in at least as many words as signatures in bits.
+                bit, high = np.uint64(1) << (sets.words & np.uint64(63)), (sets.words & np.uint64(64)) > 0
+                low, high = (np.bitwise_xor.reduceat(np.where(h, bit, np.uint64(0)), sets.starts) for h in (~high, high))
+                line = np.repeat(np.arange(len(sets.lines)), sets.sizes)
+                order = np.argsort((line << 32) + table.value[sets.cells()], kind="stable")
+                place = np.arange(len(line)) - sets.starts[line]
+                first = place < (sets.sizes - -(-percent * sets.sizes // 100) + 1)[line]
+                own = line[first]
+                out = np.empty(len(own), POSTING)
+                out["key"], out["doc"], out["line"] = mixed(sets.words[order[first]]), docs[sets.lines[own]], places[sets.lines[own]]
+                out["size"], out["place"], out["low"], out["high"] = sets.sizes[own], np.minimum(place[first], 255), low[own], high[own]
+                yield out
 
         yield from packed(postings(), "key", buckets)
 
@@ -184,7 +210,11 @@ def _bits(lines: DataFrame) -> np.ndarray:
 
 
 def _candidates(percent: int, wanted):
-    """For each line, the earliest one that may match it; for ``wanted`` lines, every one."""
+    """The earlier lines that each line may match.
+
+    If a task finds too many pairs, it lists the earliest match of each line and
+    sets ``more`` where there are others; ``wanted`` lines are listed in full.
+    """
 
     def candidates(batches):
         rows = unpacked(batches, POSTING)
@@ -198,7 +228,7 @@ def _candidates(percent: int, wanted):
         best, times = np.full(len(rows), len(rows)), np.zeros(len(rows), np.int64)
         chosen = wanted.value[_line_hash(rows["doc"], rows["line"])] if wanted else None
         left, gap = np.arange(len(rows)), 1
-        size, found = rows["size"].astype(np.int64), []
+        size, found, total = rows["size"].astype(np.int64), [], 0
         while len(left := left[left + gap < len(rows)]):
             right = left + gap
             # Sizes grow along a key, so a line that has become too small for its partner is done.
@@ -212,14 +242,17 @@ def _candidates(percent: int, wanted):
             fits = (earlier + place >= least) & (apart <= size[left] + size[right] - 2 * least) & (rank[left] != rank[right])
             x, y = left[fits], right[fits]
             first, second = np.where(rank[x] < rank[y], x, y), np.where(rank[x] < rank[y], y, x)
-            if wanted:
-                keep = chosen[second]
+            keep = chosen[second] if wanted else slice(None)
+            total += len(second[keep])
+            if wanted or total <= PAIRS_PER_POSTING * len(rows):
                 found.append(np.stack([second[keep], first[keep]]))
             else:
+                found = []
+            if not wanted:
                 np.minimum.at(best, second, rank[first])
                 np.add.at(times, second, 1)
             gap += 1
-        if wanted:
+        if wanted or total <= PAIRS_PER_POSTING * len(rows):
             pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
             second, first, more = rows[pairs[0]], rows[pairs[1]], np.zeros(pairs.shape[1], bool)
         else:

@@ -44,7 +44,9 @@ def rows():
     return out + [(-5, "A B c d e f\n\n a  b C d e f \nshort one\nshort one"), (1000, ""), (1001, "\n\n")]
 
 
-def test_equals_comparison_with_all_earlier_lines(spark, rows):
+@pytest.mark.parametrize("listed", [line_dedup.PAIRS_PER_POSTING, 0])
+def test_equals_comparison_with_all_earlier_lines(spark, rows, monkeypatch, listed):
+    monkeypatch.setattr(line_dedup, "PAIRS_PER_POSTING", listed)
     docs = spark.createDataFrame([(*r, "clash", -1) for r in rows], SCHEMA)
     got = line_dedup.drop_repeated_lines(docs)
     assert got.columns == docs.columns
