@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Runtime SQL settings the jobs need.  All are session-scoped and can be set
 # on a running session.
@@ -24,9 +24,6 @@ JOB_CONF = {
 }
 
 
-_FALLBACK_KEY = "settleflow.sharedDir"
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings in ``JOB_CONF`` to ``spark`` and return it.
 
@@ -46,20 +43,24 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for job output and lineage cuts.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the session
-    names none (a local session without that setting) is a private folder
-    created, set as the checkpoint folder and remembered for the session.
+    It is the folder named by ``spark.checkpoint.dir``, or a folder of the
+    warehouse in a session that names none.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.conf.get(_FALLBACK_KEY, None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="settleflow-")
-        spark.conf.set(_FALLBACK_KEY, path)
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    return path.rstrip("/") if path else os.path.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "_shared")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI on the file system that Spark resolves it to."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+    return "file://" + uri[5:] if uri.startswith("file:/") and not uri.startswith("file:///") else uri
+
+
+def source_files(spark: SparkSession, path: str) -> list[tuple]:
+    """Path, size and time of the files of a table, from their listing alone."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", F.unix_micros("modificationTime"))
+    return sorted(tuple(r) for r in files.collect())
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

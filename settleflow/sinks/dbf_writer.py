@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from settleflow.session import configure
+from settleflow.functions.text import encodable
+from settleflow.session import configure, qualified
 
 # Code page byte written for a charset (dBASE language driver ids).
 CODE_PAGES = {"GBK": 0x7A, "CP936": 0x7A, "ISO-8859-1": 0x57, "US-ASCII": 0x00}
@@ -42,16 +43,25 @@ class DbfColumn:
             raise ValueError(f"unsupported DBF field type {self.kind}")
 
 
+def _fitting(padded: Column, raw: Column, column: DbfColumn, problem: Column | None = None) -> Column:
+    """``padded``, but the job fails where ``raw`` is wider than the field or has another ``problem``."""
+    wide = F.when(F.length(raw) > column.width, F.lit(f"is wider than {column.width} bytes"))
+    problem = wide if problem is None else F.coalesce(problem, wide)
+    return F.when(problem.isNotNull(), F.raise_error(F.concat(F.lit(f"a value of {column.name} "), problem)).cast("binary")).otherwise(padded)
+
+
 def _encoded(column: DbfColumn, charset: str) -> Column:
     width = column.width
     spaces = F.lit(b" " * width)
     if column.kind == "C":
-        raw = F.encode(F.coalesce(column.value.cast("string"), F.lit("")), charset)
-        return F.rpad(raw, width, F.lit(b" "))
+        text = F.coalesce(column.value.cast("string"), F.lit(""))
+        raw = F.encode(text, charset)
+        bad = F.when(~encodable(text, charset), F.lit(f"cannot be written in {charset}"))
+        return _fitting(F.rpad(raw, width, F.lit(b" ")), raw, column, bad)
     if column.kind in "NF":
         text = column.value.cast(f"decimal(38,{column.decimals})").cast("string")
         raw = F.encode(text, "US-ASCII")
-        return F.coalesce(F.when(F.length(raw) <= width, F.lpad(raw, width, F.lit(b" "))), spaces)
+        return F.coalesce(_fitting(F.lpad(raw, width, F.lit(b" ")), raw, column), spaces)
     if column.kind == "D":
         return F.coalesce(F.encode(F.date_format(column.value, "yyyyMMdd"), "US-ASCII"), spaces)
     flag = F.when(column.value, F.lit("T")).when(~column.value, F.lit("F")).otherwise(F.lit("?"))
@@ -91,10 +101,7 @@ def _file_writer(path: str, header_parts: tuple, name_prefix: str):
             kept.append(column)
         context = TaskContext.get()
         part = context.partitionId()
-        if "://" in path:
-            fs, root = pafs.FileSystem.from_uri(path)
-        else:
-            fs, root = pafs.LocalFileSystem(), path
+        fs, root = pafs.FileSystem.from_uri(path)
         fs.create_dir(root, recursive=True)
         final = f"{root}/{name_prefix}{part:05d}.dbf"
         temp = f"{final}.tmp-{context.attemptNumber()}-{context.taskAttemptId()}"
@@ -132,6 +139,8 @@ def write_dbf(
 ) -> DataFrame:
     """Write ``df`` as ``files`` DBF files under ``path``, each sorted by ``order_by``.
 
+    The job fails on a value that does not fit its field or its charset.
+
     Rows are range-partitioned on ``order_by``, so every file holds a key
     range in order.  ``deleted`` marks records written with the ``*`` flag.
     Returns one row per written file: ``path`` and ``records``.
@@ -143,5 +152,5 @@ def write_dbf(
     full = header_bytes(columns, 0, CODE_PAGES.get(charset.upper(), 0x00), day)
     parts = (full[:32], full[32:])
     schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("records", T.LongType())])
-    written = rows.mapInArrow(_file_writer(path, parts, name_prefix), schema)
+    written = rows.mapInArrow(_file_writer(qualified(df.sparkSession, path), parts, name_prefix), schema)
     return written
