@@ -72,15 +72,18 @@ def placed(df: DataFrame, table: KeyedTable) -> DataFrame:
     return df.repartition(table.buckets, table.placement)
 
 
-def load(df: DataFrame, table: KeyedTable, order: Sequence[Column] | None = None) -> DataFrame:
+def load(
+    df: DataFrame, table: KeyedTable, order: Sequence[Column] | None = None, null_keys: bool = False, source: str | None = None
+) -> DataFrame:
     """Replace ``table`` with the newest row per key of ``df``.
 
-    Rows with a NULL key column fail the load.  ``order`` ranks versions of a
+    Rows with a NULL key column fail the load, unless ``null_keys`` makes NULL a
+    value like any other.  ``source`` is noted in the table's commit.  ``order`` ranks versions of a
     key, newest first (default :func:`newest_first`).  Returns the table.
     """
-    rows = placed(reject_null_keys(df, table.key), table)
+    rows = placed(df if null_keys else reject_null_keys(df, table.key), table)
     rows = latest_versions(rows, table.key, order if order is not None else newest_first())
-    return table.replace(rows)
+    return table.replace(rows, source)
 
 
 def append_new_keys(

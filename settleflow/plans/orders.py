@@ -7,6 +7,7 @@ its keyed tables under the session's shared folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from settleflow.operators import keyed
 from settleflow.operators.sharding import shard_profile, with_shard
 from settleflow.plans.common import default_buckets, output_root, read_table, table_name
+from settleflow.session import source_files
 from settleflow.sinks.keyed_table import KeyedTable
 
 # Columns the order jobs return, in order.
@@ -59,6 +61,16 @@ def load_keyed_orders(spark: SparkSession, job: str, source_dir: str, which: str
     return keyed.load(read_table(spark, source_dir, which), table)
 
 
+def stored_orders(spark: SparkSession, source_dir: str, which: str) -> DataFrame:
+    """The stored keyed table of the feed ``which``, loaded only if the feed's files have changed."""
+    table = order_table(spark, "orders", source_dir, which)
+    files = repr((table.buckets, source_files(spark, os.path.join(source_dir, f"{which}.parquet"))))
+    source = hashlib.sha256(files.encode()).hexdigest()
+    if table.source(spark) == source:
+        return table.open(spark)
+    return keyed.load(read_table(spark, source_dir, which), table, source=source)
+
+
 # -- keyed loads ---------------------------------------------------------------
 
 
@@ -83,8 +95,7 @@ def keyed_table_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keyed_table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open the stored keyed order table by name and query it through a SQL view."""
-    load_keyed_orders(spark, "keyed_table_scan", source_dir, "stk_order")
-    stored = order_table(spark, "keyed_table_scan", source_dir, "stk_order").open(spark)
+    stored = stored_orders(spark, source_dir, "stk_order")
     view = table_name("keyed_table_scan", source_dir, "view")
     stored.createOrReplaceTempView(view)
     return spark.sql(f"SELECT {', '.join(ORDER_COLUMNS)} FROM {view}")
@@ -92,7 +103,7 @@ def keyed_table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keyed_sql(spark: SparkSession, source_dir: str, security: str = HOT_SECURITY, min_matched: int = 0) -> DataFrame:
     """Matched orders of one security above a quantity, by SQL with positional arguments."""
-    stored = load_keyed_orders(spark, "keyed_sql", source_dir, "stk_order")
+    stored = stored_orders(spark, source_dir, "stk_order")
     view = table_name("keyed_sql", source_dir, "view")
     stored.createOrReplaceTempView(view)
     return spark.sql(
@@ -105,13 +116,8 @@ def keyed_sql(spark: SparkSession, source_dir: str, security: str = HOT_SECURITY
 # -- joins ---------------------------------------------------------------------
 
 
-def _both_stored(spark: SparkSession, job: str, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    buckets = default_buckets(spark)
-    current = keyed.load(read_table(spark, source_dir, "stk_order"), order_table(spark, job, source_dir, "current", buckets))
-    archive = keyed.load(
-        read_table(spark, source_dir, "stk_old_order"), order_table(spark, job, source_dir, "archive", buckets)
-    )
-    return current, archive
+def _both_stored(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return stored_orders(spark, source_dir, "stk_order"), stored_orders(spark, source_dir, "stk_old_order")
 
 
 def colocated_join(current: DataFrame, archive: DataFrame, on: list[str]) -> DataFrame:
@@ -120,19 +126,19 @@ def colocated_join(current: DataFrame, archive: DataFrame, on: list[str]) -> Dat
     Both sides are read bucket by bucket, so neither is shuffled.  A left row
     appears once per matching right row.
     """
-    right = archive.select(*on)
+    right = archive.select(*on).hint("merge")  # a broadcast would move the archive
     return current.join(right, on, "inner").select(*ORDER_COLUMNS)
 
 
 def order_colocated_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Join current and archived keyed orders on the placement column order_sn."""
-    current, archive = _both_stored(spark, "order_colocated_join", source_dir)
+    current, archive = _both_stored(spark, source_dir)
     return colocated_join(current, archive, [keyed.ORDER_PLACEMENT])
 
 
 def join_colocated_composite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Join current and archived keyed orders on the whole order key."""
-    current, archive = _both_stored(spark, "join_colocated_composite", source_dir)
+    current, archive = _both_stored(spark, source_dir)
     return colocated_join(current, archive, list(keyed.ORDER_KEY))
 
 
@@ -142,14 +148,14 @@ def join_non_colocated(spark: SparkSession, source_dir: str) -> DataFrame:
     The archive is unique on the key, so the inner join is a semi-join: each
     raw row appears at most once and repeated raw rows stay repeated.
     """
-    archive = load_keyed_orders(spark, "join_non_colocated", source_dir, "stk_old_order")
+    archive = stored_orders(spark, source_dir, "stk_old_order")
     raw = read_table(spark, source_dir, "stk_order")
     return raw.join(archive.select(*keyed.ORDER_KEY), list(keyed.ORDER_KEY), "left_semi").select(*ORDER_COLUMNS)
 
 
 def join_query_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Today's buy orders that match an archived fully matched order, by key."""
-    current, archive = _both_stored(spark, "join_query_results", source_dir)
+    current, archive = _both_stored(spark, source_dir)
     buys, matched = (table_name("join_query_results", source_dir, v) for v in ("buys", "matched"))
     spark.sql(f"SELECT * FROM {{t}} WHERE trd_id = '0B'", t=current).createOrReplaceTempView(buys)
     spark.sql(f"SELECT * FROM {{t}} WHERE order_status = '8'", t=archive).createOrReplaceTempView(matched)
@@ -177,7 +183,7 @@ def self_join_on(df: DataFrame, column: str) -> DataFrame:
 
 def join_self_non_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Self-join of the keyed order table on the basket number order_bsn."""
-    stored = load_keyed_orders(spark, "join_self_non_key", source_dir, "stk_order")
+    stored = stored_orders(spark, source_dir, "stk_order")
     cols = ORDER_COLUMNS[:3] + ["order_bsn"] + ORDER_COLUMNS[3:]
     return self_join_on(stored.select(*cols), "order_bsn").select(*cols)
 
@@ -213,7 +219,7 @@ def cogroup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def limit_rows(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` orders of the keyed order table in key order."""
-    stored = load_keyed_orders(spark, "limit_rows", source_dir, "stk_order")
+    stored = stored_orders(spark, source_dir, "stk_order")
     return stored.select(*ORDER_COLUMNS).orderBy(*keyed.ORDER_KEY).limit(n)
 
 

@@ -87,13 +87,13 @@ def person_table(spark: SparkSession, job: str, source_dir: str, key: tuple[str,
 
 
 def save_pairs(pairs: DataFrame, table: KeyedTable) -> DataFrame:
-    """Bulk-load (key, value) pairs into a keyed table; keys it holds keep their row.
+    """Bulk-load (key, value) pairs into a keyed table, in place of what it held.
 
     Pairs that share a key are reduced to one, preferring the greatest value.
     """
     flat = flatten_pairs(pairs)
     order = [F.col(c).desc_nulls_last() for c in flat.columns]
-    return keyed.append_new_keys(flat, table, order, null_keys=True)
+    return keyed.load(flat, table, order, null_keys=True)
 
 
 def kv_save_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,7 +59,12 @@ class KeyedTable:
     def exists(self, spark: SparkSession) -> bool:
         return self.current_version(spark) is not None
 
-    def _commit(self, spark: SparkSession, version: str, action: str) -> None:
+    def source(self, spark: SparkSession) -> str | None:
+        """What the current version was loaded from, as its commit says."""
+        commits = self._commits(spark)
+        return commits[-1].get("source") if commits else None
+
+    def _commit(self, spark: SparkSession, version: str, action: str, source: str | None = None) -> None:
         commits = self._commits(spark)
         number = commits[-1]["commit"] + 1 if commits else 1
         record = {
@@ -69,6 +74,7 @@ class KeyedTable:
             "key": ",".join(self.key),
             "placement": self.placement,
             "buckets": self.buckets,
+            "source": source,
         }
         spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode(
             "errorifexists"
@@ -105,8 +111,8 @@ class KeyedTable:
 
     # -- writes ----------------------------------------------------------------
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version, commit it, and return the table.
+    def replace(self, df: DataFrame, source: str | None = None) -> DataFrame:
+        """Write ``df`` as a new version, commit it with its ``source``, and return the table.
 
         ``df`` should already be partitioned by ``placement`` into ``buckets``
         partitions, so that every task writes one bucket file.
@@ -123,7 +129,7 @@ class KeyedTable:
             .saveAsTable(staging)
         )
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        self._commit(spark, version, "replace")
+        self._commit(spark, version, "replace", source)
         return self.open(spark)
 
     def append(self, df: DataFrame) -> DataFrame:

@@ -47,13 +47,22 @@ def test_odd_rows(spark, job, sql):
 
 
 def test_colocated_joins_do_not_shuffle(spark, sf):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        for job in (o.order_colocated_join, o.join_colocated_composite):
-            plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
-            assert "Exchange" not in plan, plan
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for job in (o.order_colocated_join, o.join_colocated_composite):
+        plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, plan
+
+
+def test_keyed_tables_are_loaded_once_for_each_state_of_the_feed(spark, tiny, tmp_path):
+    raw = o.read_table(spark, tiny, "stk_order")
+    raw.limit(50).write.parquet(str(tmp_path / "stk_order.parquet"))
+    table = o.order_table(spark, "orders", str(tmp_path), "stk_order")
+    first = o.stored_orders(spark, str(tmp_path), "stk_order").count()
+    version = table.current_version(spark)
+    assert o.stored_orders(spark, str(tmp_path), "stk_order").count() == first
+    assert table.current_version(spark) == version
+    raw.write.mode("append").parquet(str(tmp_path / "stk_order.parquet"))
+    assert o.stored_orders(spark, str(tmp_path), "stk_order").count() == keyed.keyed_form(raw).count()
+    assert table.current_version(spark) != version
 
 
 def test_keyed_load_is_unique_and_rerunnable(spark, sf):

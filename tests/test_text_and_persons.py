@@ -113,3 +113,13 @@ def test_generated_settlements(spark, tiny):
     df = generated.gen_settlement_records(spark, tiny, batches=3, batch_size=40)
     sql = generated.GENERATED_SETTLEMENTS_SQL.replace("1000000", "40").replace("5000000", "120")
     assert_same_rows(df, sql, tiny, ["sett_record"])
+
+
+def test_saved_pairs_replace_the_table(spark, tmp_path):
+    from settleflow.plans import persons
+
+    for name in ("1", "2"):
+        spark.createDataFrame([(name, "n", None)], "id string, name string, address string").write.mode("overwrite").parquet(
+            str(tmp_path / "person.parquet")
+        )
+        assert [r["id"] for r in persons.kv_save_pairs(spark, str(tmp_path)).collect()] == [name]
