@@ -12,14 +12,16 @@ from settleflow.plans.orders import ORDER_COLUMNS
 from settleflow.plans.statements import STATEMENT_BATCH, STATEMENT_COLUMNS, STATEMENT_FIELDS, STATEMENT_PREFIX
 from settleflow.sinks.keyed_table import KeyedTable
 from settleflow.streaming.dbf_ingest import run_ingest
+from settleflow.streaming.landings import stream_root
 from settleflow.streaming.order_state import publish_state, run_order_state
 
 
 def order_state_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the current state of every order from the order feed read as a stream."""
-    root = output_root(spark, "order_state_stream", source_dir)
+    source = os.path.join(source_dir, "stk_order.parquet")
+    root = stream_root(spark, output_root(spark, "order_state_stream", source_dir), source)
     schema = read_table(spark, source_dir, "stk_order").schema
-    state = run_order_state(spark, source_dir, schema, os.path.join(root, "stream"), glob="stk_order.parquet")
+    state = run_order_state(spark, source, schema, os.path.join(root, "stream"))
     table = KeyedTable(
         name=table_name("order_state_stream", source_dir, "state"),
         root=os.path.join(root, "state"),
@@ -32,14 +34,14 @@ def order_state_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dbf_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Continuously ingest margin statement files as they land; the statement rows so far."""
-    root = output_root(spark, "dbf_incremental_ingest", source_dir)
+    source = os.path.join(source_dir, "dbf_file.parquet")
+    root = stream_root(spark, output_root(spark, "dbf_incremental_ingest", source_dir), source)
     schema = read_table(spark, source_dir, "dbf_file").schema
     rows, _ = run_ingest(
         spark,
-        source_dir,
+        source,
         schema,
         root,
-        glob="dbf_file.parquet",
         prefix=STATEMENT_PREFIX,
         fields=STATEMENT_FIELDS,
         constants=STATEMENT_BATCH,

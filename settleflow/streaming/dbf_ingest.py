@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from settleflow.operators.mapping import with_constants
 from settleflow.sources import dbf
 from settleflow.streaming.epochs import read_committed, write_epoch
+from settleflow.streaming.landings import BATCH_BYTES, read_landings
 
 LANDING_SCHEMA = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("modification_time", T.TimestampNTZType())]
@@ -55,16 +56,10 @@ def run_ingest(
     prefix: str,
     fields,
     constants,
-    glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
     """Process every landing available under ``source``; return (statement rows, quarantine)."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", glob)
-        .parquet(source)
-    )
+    stream = read_landings(spark, source, schema, bytes_per_batch)
     out = os.path.join(root, "committed")
     row_schema = _row_schema(fields, constants)
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from settleflow.operators import keyed
 from settleflow.sinks.keyed_table import KeyedTable
 from settleflow.streaming.epochs import read_committed, write_epoch
+from settleflow.streaming.landings import BATCH_BYTES, read_landings
 
 
 def newest_per_key(stream: DataFrame, key=keyed.ORDER_KEY) -> DataFrame:
@@ -41,20 +42,14 @@ def run_order_state(
     schema: T.StructType,
     root: str,
     *,
-    glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """Process every order file available under ``source`` and return the current state.
 
     ``root`` holds the stream's checkpoint and committed changes.  Running it
     again resumes from the checkpoint; with no new files it changes nothing.
     """
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", glob)
-        .parquet(source)
-    )
+    stream = read_landings(spark, source, schema, bytes_per_batch)
     changes_root = os.path.join(root, "changes")
 
     def commit(batch: DataFrame, epoch: int) -> None:

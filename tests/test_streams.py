@@ -44,3 +44,13 @@ def test_stream_resumes_over_new_files(spark, sf, tmp_path):
                 shutil.copy(tmp_path / drop / name, feed / f"{i}-{name}")
         state = run_order_state(spark, str(feed), raw.schema, str(tmp_path / "state"))
     assert_same_rows(state.select(*orders.ORDER_COLUMNS), orders.KEYED_ORDERS_SQL, sf, ["stk_order", "stk_old_order"])
+
+
+def test_streams_read_folders_and_replaced_files(spark, sf, tiny, tmp_path):
+    # The table is first a folder of part files that grows, then one whose files are replaced.
+    path = str(tmp_path / "stk_order.parquet")
+    for mode, source in (("append", tiny), ("append", sf), ("overwrite", tiny)):
+        orders.read_table(spark, source, "stk_order").repartition(3).write.mode(mode).parquet(path)
+        got = sorted(streams.order_state_stream(spark, str(tmp_path)).collect(), key=str)
+        want = orders.keyed_orders(spark, str(tmp_path)).select(*orders.ORDER_COLUMNS)
+        assert got == sorted(want.collect(), key=str)
