@@ -37,7 +37,6 @@ def write_lines(
     partition_by: Sequence[str] = (),
     charset: str = "GBK",
     rejected_path: str | None = None,
-    files_per_folder: int | None = None,
 ) -> TextExport:
     """Write ``line`` of every row of ``df`` as one text line in ``charset``.
 
@@ -46,21 +45,17 @@ def write_lines(
     given).  ``partition_by`` columns become ``name=value`` folders; copy a
     column first if the line must also contain it.  ``path`` must not exist.
 
-    Without ``files_per_folder`` every task writes one file into each folder
-    it meets.  With it, lines are first shuffled on the folder columns plus a
-    salt of that many values, so a folder gets at most that many files and a
-    large folder is still written by that many tasks.
+    Lines are first brought together by folder, and adaptive execution splits
+    large folders and merges small ones by their bytes, so files have about the
+    advisory partition size whatever the size of a folder.
     """
     configure(df.sparkSession)
     rows = df.withColumn("_line", line).withColumn("_ok", encodable(F.col("_line"), charset))
     good = rows.where(F.col("_ok")).select(
         F.encode("_line", charset).cast("string").alias("value"), *[F.col(c) for c in partition_by]
     )
-    if files_per_folder and partition_by:
-        # No fixed partition count: adaptive execution merges small partitions,
-        # and each (folder, salt) pair still lands in exactly one task.
-        salt = F.pmod(F.xxhash64("value"), F.lit(files_per_folder))
-        good = good.repartition(*[F.col(c) for c in partition_by], salt)
+    if partition_by:
+        good = df.sparkSession.sql(f"SELECT /*+ REBALANCE({', '.join(partition_by)}) */ * FROM {{lines}}", lines=good)
     good.write.mode("errorifexists").partitionBy(*partition_by).text(path)
     rejected = rows.where(~F.col("_ok")).drop("_ok", "_line")
     if rejected_path:
