@@ -35,6 +35,25 @@ STATEMENT_FIELDS = [
     dbf.DbfField("item_de002", T.StringType(), required=True),
 ]
 
+# Every field of a margin statement file, and of a settlement detail file.
+STATEMENT_FILE_FIELDS = [
+    dbf.DbfField("item_le000", T.StringType()),
+    dbf.DbfField("asset_d003", MONEY),
+    dbf.DbfField("asset_l001", MONEY),
+    dbf.DbfField("incomepay", MONEY),
+    dbf.DbfField("item_de002", T.StringType()),
+    dbf.DbfField("jzrq", T.DateType()),
+    dbf.DbfField("yxbz", T.BooleanType()),
+]
+DETAIL_FILE_FIELDS = [
+    *[dbf.DbfField(name, T.StringType()) for name in ("scdm", "qsbh", "zqzh", "zqdm")],
+    dbf.DbfField("bdsl", T.DecimalType(16, 0)),
+    dbf.DbfField("bdlx", T.StringType()),
+    dbf.DbfField("bdrq", T.DateType()),
+    dbf.DbfField("by3", T.StringType()),
+    dbf.DbfField("bh", T.StringType()),
+]
+
 # Batch constants stamped on every statement row (settlement date, batch number).
 STATEMENT_BATCH = {"sett_date": (20180808, T.IntegerType()), "sett_bat_no": (1, T.IntegerType())}
 
@@ -98,19 +117,19 @@ def margin_statement_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def dbf_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """All margin statement files as untyped rows: path, record number, header fields."""
     files = read_table(spark, source_dir, "dbf_file")
-    return dbf.scan_files(files, STATEMENT_PREFIX).rows
+    return dbf.scan_files(files, STATEMENT_PREFIX, fields=STATEMENT_FILE_FIELDS).rows
 
 
 def dbf_scan_with_deleted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Margin statement records including those flagged deleted."""
     files = read_table(spark, source_dir, "dbf_file")
-    return dbf.scan_files(files, STATEMENT_PREFIX, include_deleted=True).rows
+    return dbf.scan_files(files, STATEMENT_PREFIX, fields=STATEMENT_FILE_FIELDS, include_deleted=True).rows
 
 
 def dbf_scan_width_override(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settlement detail files read with BY3 forced to its real 50 bytes."""
     files = read_table(spark, source_dir, "dbf_file")
-    return dbf.scan_files(files, DETAIL_PREFIX, width_overrides=DETAIL_WIDTHS).rows
+    return dbf.scan_files(files, DETAIL_PREFIX, fields=DETAIL_FILE_FIELDS, width_overrides=DETAIL_WIDTHS).rows
 
 
 def record_number(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,7 +139,7 @@ def record_number(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def add_positional_constants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Margin statement records as positional rows: number, caller constants, fields, path."""
-    rows = dbf.scan_files(read_table(spark, source_dir, "dbf_file"), STATEMENT_PREFIX).rows
+    rows = dbf.scan_files(read_table(spark, source_dir, "dbf_file"), STATEMENT_PREFIX, fields=STATEMENT_FILE_FIELDS).rows
     fields = [c for c in rows.columns if c not in ("path", "record_no")]
     rows = rows.select("record_no", *fields, "path")
     return positional_constants(rows, POSITIONAL_CONSTANTS, after="record_no")

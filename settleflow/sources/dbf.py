@@ -8,7 +8,7 @@ storage; a table of landed files works the same way.
 How a scan runs, for files of any size:
 
 1. Each path is kept once, from its latest copy (a semi-join against the
-   ``max(modification_time)`` per path, broadcast only when proven small).
+   ``max(modification_time)`` per path).
 2. The header is parsed with SQL expressions over the binary column: record
    count, header and record length, field names, types, widths, decimals.
 3. The records of each file are cut into chunks of about ``chunk_bytes``.
@@ -36,7 +36,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from settleflow.operators.sizing import small_side
 from settleflow.session import configure
 
 # Aim for chunks of this many bytes: big enough to amortise the per-chunk cost,
@@ -97,7 +96,7 @@ def latest_copies(files: DataFrame) -> DataFrame:
     """One row per path: the copy with the greatest ``modification_time``."""
     files = _normalise(files)
     latest = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
-    return files.join(small_side(latest), ["path", "modification_time"], "left_semi")
+    return files.join(latest, ["path", "modification_time"], "left_semi")
 
 
 def file_name_starts(prefix: str) -> Column:
@@ -185,7 +184,7 @@ def with_header(files: DataFrame, width_overrides: Mapping[str, int] | None = No
                 "IF(record_length > 0, greatest(0L, least(header_records,"
                 " (_size - header_length) div record_length)), 0L)"
             ),
-            "damaged": F.expr("_size < header_length + header_records * record_length"),
+            "damaged": F.expr("coalesce(_size < header_length + header_records * record_length, true)"),
             "width_mismatch": F.expr("1 + aggregate(widths, 0, (a, x) -> a + x) <> record_length"),
         }
     )
