@@ -28,8 +28,10 @@ def signatures(text: Column) -> Column:
     """The sorted set of signatures of a text, as 32-bit hashes."""
     lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), "\n", f" {ANCHOR} ")
     words = F.concat(F.regexp_replace(lines, rf"[^\p{{L}}\p{{N}}{ANCHOR}]+", " "), F.lit(" "))
-    # Common words go, and leave a mark on the content word after them.
-    marked = F.regexp_replace(words, rf"(?: (?:{'|'.join(sorted(set(COMMON)))}|{ANCHOR})(?= ))+ ", " *")
+    # Common words go, and leave a mark on the content word after them.  Two steps, since
+    # a repeated group of alternatives would take stack space for each word of a long run.
+    marked = F.regexp_replace(words, rf" (?:{'|'.join(sorted(set(COMMON)))}|{ANCHOR})(?= )", "*")
+    marked = F.regexp_replace(marked, r"\*+ ", " *")
     chains = F.regexp_extract_all(marked, F.lit(rf"\*(?=([^ ]+(?: [^ ]+){{0,{CHAIN - 1}}}))"), F.lit(1))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.translate(c, "*", "")))))
 

@@ -31,7 +31,7 @@ def rows():
     rng = random.Random(2)
     words = ["the", "of", "der", "and", "cat", "dog", "Sun.", "été", "rain,", "x1", "house", "tree", "\n"]
     out = [(i * 7 - 300, " ".join(rng.choice(words) for _ in range(rng.randrange(90)))) for i in range(90)]
-    return out + [(5000, None), (5001, ""), (5002, "###"), (2**62, "😀é the end")]
+    return out + [(5000, None), (5001, ""), (5002, "###"), (5003, "the of " * 50_000 + "end"), (2**62, "😀é the end")]
 
 
 @pytest.mark.parametrize("block", [spots.BLOCK_ROWS, 4])
