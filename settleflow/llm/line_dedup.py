@@ -145,20 +145,35 @@ def _scan(min_words: int):
     return scan
 
 
+def _earliest(names: np.ndarray, docs: np.ndarray, places: np.ndarray, seen: dict) -> np.ndarray:
+    """Which lines of a batch are the first of their set, also among those in ``seen``, which is updated."""
+    order = np.lexsort((places, docs, names))
+    order = order[np.diff(names[order], prepend=~names[order[:1]]) != 0]
+    keep = np.zeros(len(names), bool)
+    for i, name, doc, place in zip(*(a.tolist() for a in (order, names[order], docs[order], places[order])), strict=True):
+        at = (doc << 32) + place
+        if name not in seen or at < seen[name]:
+            seen[name], keep[i] = at, True
+    return keep
+
+
 def _index(spark: SparkSession, counts: np.ndarray, percent: int, min_words: int):
-    """Postings of the rarest words of each distinct line in a task."""
+    """Postings of the rarest words of the first line of each set.
+
+    Rows come in any order, so a task also lists a line that is earlier than all
+    it has read before with the same set.  The first line of the corpus is always
+    among them; the others are copies of it.
+    """
     table, buckets = spark.sparkContext.broadcast(counts), 8 * shuffle_parts(spark)
 
     def index(batches):
-        hasher, seen = WordHasher(), set()
+        hasher, seen = WordHasher(), {}
 
         def postings():
             for batch in batches:
                 docs, places, texts = _lines(batch)
                 sets = WordSets(hasher, texts, min_words)
-                names = sets.ids().tolist()
-                keep = np.array([n not in seen and not seen.add(n) for n in names], bool)
-                sets.chosen(keep)
+                sets.chosen(_earliest(sets.ids(), docs[sets.lines], places[sets.lines], seen))
                 if not len(sets.lines):
                     continue
                 # A word flips one of 128 bits, so sets differ in at least as many words as signatures in bits.

@@ -53,6 +53,19 @@ def test_equals_comparison_with_all_earlier_lines(spark, rows, monkeypatch, list
     assert sorted((r["doc_id"], r["text"]) for r in got.collect()) == brute_force(rows)
 
 
+@pytest.mark.parametrize("listed", [line_dedup.PAIRS_PER_POSTING, 0])
+def test_order_of_rows_and_files_does_not_matter(spark, rows, monkeypatch, tmp_path, listed):
+    monkeypatch.setattr(line_dedup, "PAIRS_PER_POSTING", listed)
+    a, b = "a b c d e f g h", "a b c d e f g x"
+    rows = [*rows, (2005, a), (2010, b), (2030, b), (2040, "b c d e f g x y")]
+    mixed = random.Random(5).sample(rows[:-4], len(rows) - 4) + [rows[-2], rows[-1], rows[-3], rows[-4]]
+    for i in range(4):  # so few bytes that tasks read several files
+        part = spark.createDataFrame([(*r, "", -1) for r in mixed[i * len(mixed) // 4 : (i + 1) * len(mixed) // 4]], SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "docs"))
+    got = line_dedup.drop_repeated_lines(spark.read.parquet(str(tmp_path / "docs")).coalesce(1))
+    assert sorted((r["doc_id"], r["text"]) for r in got.collect()) == brute_force(rows)
+
+
 def test_nulls_repeated_rows_and_no_rows(spark):
     rows = [(None, "a b c d e f", "", 1), (1, None, "", None), (2, "a b c d e f", "", 11), (2, "a b c d e f", "", 11)]
     docs = spark.createDataFrame(rows, SCHEMA)
