@@ -13,7 +13,9 @@ model's, so a text of unseen pairs scores about as the latter.
 The filter grows with the corpus.  It is cut by the second word into parts, and
 texts are scored in as many passes as it takes to broadcast no more than
 ``PASS_BYTES`` at a time (one part at least).  Since each word's term needs one
-part only, passes add up to the same score.
+part only, passes add up to the same score.  The counts of the first words, of
+which every counted word is one, are in a filter of their own.  If that exceeds
+``PASS_BYTES`` too, passes before the others look them up part by part.
 """
 
 from __future__ import annotations
@@ -31,12 +33,11 @@ PASS_BYTES = 256 << 20
 GROUPS = 16  # parts of the filter, by the second word's first four bits
 BITS_PER_ENTRY = 10
 PROBES = 4
-CONTEXTS = 1 << 24  # words rarer than one in so many are not kept as contexts
 END = np.uint64(0x5851F42D4C957F2D)  # the token that ends a text, and stands before its first word
 STEPS = np.unique(np.floor(2 ** (np.arange(0, 124) / 2)).astype(np.int64))
 
 COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
-TABLE = "pair boolean, bucket int, n long, total long, keys binary, counts binary"
+TABLE = "pair boolean, bucket int, n long, total long, keys binary, counts binary, contexts binary"
 GROUP_MASK = np.uint64((GROUPS - 1) << 60)
 
 
@@ -58,22 +59,23 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     tables = stored(counts.repartition(parts, "bucket", "pair").mapInArrow(_total(), TABLE), "ngrams")
     known = tables.where("not pair").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens, types = int(known[0]), int(known[1])
-    contexts = _filter(tables.where("not pair").mapInArrow(_frequent(max(2, tokens // CONTEXTS)), TABLE).collect(), buckets)
-
     size = F.length("keys") + F.coalesce(F.length("counts"), F.lit(0))
     group = F.floor(F.col("bucket") / parts)
-    sizes = dict(tables.groupBy(group.alias("g")).agg(F.sum(size)).collect())
-    passes = [[]]
-    for g in range(GROUPS):
-        if passes[-1] and sum(sizes.get(i, 0) for i in [*passes[-1], g]) > PASS_BYTES:
-            passes.append([])
-        passes[-1].append(g)
-
-    scored = rows.select("doc_id", "held_out", "text", *(F.lit(0).cast(t).alias(c) for c, t in SUMS.items()))
+    sizes = tables.groupBy(group.alias("g")).agg(F.sum(size), F.coalesce(F.sum(F.length("contexts")), F.lit(0))).collect()
+    passes, context_passes = (_passes({r["g"]: r[i] for r in sizes}) for i in (1, 2))
+
+    scored = rows.select("doc_id", "held_out", "text", F.lit(None).cast("binary").alias("after"), *(F.lit(0).cast(t).alias(c) for c, t in SUMS.items()))
+    schema = "doc_id " + dict(rows.dtypes)["doc_id"] + ", held_out boolean, text string, after binary, " + ", ".join(f"{c} {t}" for c, t in SUMS.items())
+    for groups in context_passes:
+        first_words = tables.where(~F.col("pair") & group.isin(groups)).select("bucket", F.col("contexts").alias("keys"))
+        contexts = _filter(first_words.collect(), buckets)
+        if len(context_passes) > 1:
+            scored = stored(scored.mapInArrow(_look_up(spark.sparkContext.broadcast(contexts)), schema), "contexts")
+            contexts = None
     for groups in passes:
         if groups is not passes[0]:
             scored = stored(scored, "scores")
-        part = tables.where(group.isin(groups)).collect()  # PASS_BYTES at most, or one part
+        part = tables.where(group.isin(groups)).drop("contexts").collect()  # PASS_BYTES at most, or one part
         words = sorted((r for r in part if not r["pair"]), key=lambda r: r["bucket"])
         model = {
             "keys": np.frombuffer(b"".join(r["keys"] for r in words), np.uint64),
@@ -84,8 +86,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             "total": tokens + types + 1,
         }
         del part, words
-        schema = "doc_id " + dict(rows.dtypes)["doc_id"] + ", held_out boolean, text string, "
-        scored = scored.mapInArrow(_score(spark.sparkContext.broadcast(model)), schema + ", ".join(f"{c} {t}" for c, t in SUMS.items()))
+        scored = scored.mapInArrow(_score(spark.sparkContext.broadcast(model)), schema)
     high, low = F.greatest("base_score", "pair_score"), F.least("base_score", "pair_score")
     return scored.select(
         "doc_id",
@@ -101,6 +102,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "pair_score": "double"}
 
 
+def _passes(sizes: dict[int, int]) -> list[list[int]]:
+    """All parts, in runs of at most ``PASS_BYTES`` or one part."""
+    passes, size = [[]], 0
+    for part in range(GROUPS):
+        size += sizes.get(part, 0)
+        if passes[-1] and size > PASS_BYTES:
+            passes.append([])
+            size = sizes.get(part, 0)
+        passes[-1].append(part)
+    return passes
+
+
 def _tokens(hasher: WordHasher, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens of a column of texts, the one before each, and where each text ends."""
     parts = []
@@ -148,13 +161,13 @@ def _count(buckets: int):
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-    names = ["pair", "bucket", "n", "total", "keys", "counts"]
+    kinds = (pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    names = ["pair", "bucket", "n", "total", "keys", "counts", "contexts"]
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
 
 def _total():
-    """Add up the counts of each bucket: exact words, and the filter of the pairs."""
+    """Add up the counts of each bucket: exact words with their filter, and the filter of the pairs."""
 
     def total(batches):
         found = {}
@@ -167,27 +180,13 @@ def _total():
             first = np.flatnonzero(np.concatenate([[True], records["key"][1:] != records["key"][:-1]]))
             keys, times = records["key"][first], np.add.reduceat(records["count"].astype(np.int64), first)
             if pair:
-                yield _rows([(True, bucket, len(keys), int(times.sum()), _bits(keys, times), None)])
+                yield _rows([(True, bucket, len(keys), int(times.sum()), _bits(keys, times), None, None)])
             else:
-                yield _rows([(False, bucket, len(keys), int(times.sum()), keys.tobytes(), times.tobytes())])
+                yield _rows([(False, bucket, len(keys), int(times.sum()), keys.tobytes(), times.tobytes(), _bits(keys, times))])
 
     return total
 
 
-def _frequent(least: int):
-    """The filter of the words that occur at least ``least`` times."""
-
-    def frequent(batches):
-        for batch in batches:
-            for bucket, keys, times in zip(*(batch[c].to_pylist() for c in ("bucket", "keys", "counts")), strict=True):
-                keys, times = np.frombuffer(keys, np.uint64), np.frombuffer(times, np.int64)
-                often = times >= least
-                if often.any():
-                    yield _rows([(False, bucket, int(often.sum()), 0, _bits(keys[often], times[often]), None)])
-
-    return frequent
-
-
 def _places(keys: np.ndarray, step: int, probe: int) -> np.ndarray:
     return mixed(keys + np.uint64((step * PROBES + probe + 1) * 0xD1B54A32D192ED03 % 2**64))
 
@@ -230,6 +229,27 @@ def _steps(table: dict, keys: np.ndarray) -> np.ndarray:
     return steps
 
 
+def _look_up(shared):
+    """Add the steps of the word before each token, a byte each, where the filter at hand holds it."""
+
+    def look_up(batches):
+        contexts, hasher = shared.value, WordHasher()
+        for batch in batches:
+            _, before, ends = _tokens(hasher, batch["text"])
+            types, place = np.unique(before, return_inverse=True)
+            after = _steps(contexts, types).astype(np.uint8)[place] + _joined(batch["after"], len(before))
+            parts = [after[start:end].tobytes() for start, end in zip([0, *ends[:-1]], ends, strict=True)] if len(ends) else []
+            yield batch.set_column(batch.schema.get_field_index("after"), "after", pa.array(parts, pa.binary()))
+
+    return look_up
+
+
+def _joined(column: pa.Array, count: int) -> np.ndarray:
+    """The bytes of a column's values end to end; zeros if they are null."""
+    found = np.frombuffer(b"".join(v for v in column.to_pylist() if v is not None), np.uint8)
+    return found if len(found) else np.zeros(count, np.uint8)
+
+
 def _score(shared):
     """Add the terms of the words whose part of the model is at hand."""
 
@@ -244,12 +264,13 @@ def _score(shared):
             if len(model["keys"]):
                 at = np.minimum(np.searchsorted(model["keys"], types), len(model["keys"]) - 1)
                 counts = np.where(model["keys"][at] == types, model["counts"][at], 0)
-            context = _steps(model["contexts"], types)
             share = (counts + 1) / model["total"]
             single = np.log10(share)[place]
             # A context's count is rounded up and a pair's down, so shares after a word add up to one at most.
-            row = np.searchsorted(types, before)
-            after = context[row]
+            if model["contexts"]:
+                after = _steps(model["contexts"], types)[np.searchsorted(types, before)]
+            else:
+                after = _joined(batch["after"], len(tokens)).astype(np.int64)
             fits = np.flatnonzero(own & (after > 0))
             pairs = np.zeros(len(tokens))
             steps = _steps(model["pairs"], _pair_keys(before[fits], tokens[fits]))
@@ -258,10 +279,10 @@ def _score(shared):
             mixture = np.where(after > 0, np.log10(WEIGHT * np.minimum(pairs, 1) + (1 - WEIGHT) * share[place]), single)
             terms = (np.ones(len(tokens)), (counts > 0)[place], single, mixture)
             sums = [np.add.reduceat(np.where(own, t, 0), starts) if len(starts) else np.zeros(0) for t in terms]
-            columns = [batch["doc_id"], batch["held_out"], batch["text"]]
+            columns = [batch[c] for c in ("doc_id", "held_out", "text", "after")]
             for (name, kind), value in zip(SUMS.items(), sums, strict=True):
                 total = batch[name].to_numpy(zero_copy_only=False) + value
                 columns.append(pa.array(total.astype(np.int64) if kind == "long" else total))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "text", *SUMS])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "text", "after", *SUMS])
 
     return score

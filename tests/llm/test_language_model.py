@@ -51,6 +51,18 @@ def test_shares_after_a_word_add_up_to_one_at_most(spark):
     assert sum(10 ** r["score"] for r in got.collect()) < 1
 
 
+def test_words_seen_once_are_contexts_in_any_number_of_passes(spark, monkeypatch):
+    phrase = [f"rare{i}" for i in range(30)]
+    texts = [" ".join(phrase), " ".join(f"w{i}" for i in range(5000)), " ".join(phrase), " ".join(phrase[::-1]), None]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    found = []
+    for pass_bytes in (lm.PASS_BYTES, 1):
+        monkeypatch.setattr(lm, "PASS_BYTES", pass_bytes)
+        found.append({r["doc_id"]: r["score"] for r in lm.score_texts(docs, F.col("doc_id") >= 2).collect()})
+    assert found[0][2] > found[0][3] + 60
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_no_training_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "")], SCHEMA)
     row = lm.score_texts(docs, F.lit(True)).first()
