@@ -113,7 +113,7 @@ def train(texts: list[bytes], labels: list[str]) -> dict:
         "lexicon_weights": np.zeros((size + 1, size), np.float32),
         "steps": np.zeros((size, size), np.float32),
     }
-    pieces = []
+    pieces, short = [], [[] for _ in langs]
     counts: dict[int, np.ndarray] = {}
     for text, label in zip(texts, labels, strict=True):
         words = text.split()
@@ -122,8 +122,14 @@ def train(texts: list[bytes], labels: list[str]) -> dict:
             piece = words[at : at + STEP]
             if len(piece) == STEP:
                 pieces.append((own, piece))
+            else:
+                short[own] += piece
             for value in features.hasher.hashes(np.frombuffer(b" ".join(piece), np.uint8))[1].tolist():
                 counts.setdefault(value, np.zeros(size))[own] += 1
+    # Texts shorter than a piece are joined with others of their language; the last piece is filled from the first.
+    for own, words in enumerate(short):
+        filled = words + (words[:STEP] * STEP)[: -len(words) % STEP]
+        pieces += [(own, filled[at : at + STEP]) for at in range(0, len(filled), STEP)]
     words, of = [], []
     for own in range(size):
         known = [(c[own], w) for w, c in counts.items() if c[own] >= 3 and c[own] > 0.9 * c.sum()]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from settleflow.llm import language_id
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -52,6 +53,16 @@ def test_held_out_and_mixed_texts(spark):
     assert all((got[i]["lang_pred"], got[i]["score"], got[i]["spans"]) == ("und", 0.0, []) for i in (2001, 2002, 2003))
 
 
+@pytest.mark.parametrize("long", [(), ("aa", "bb")])
+def test_short_texts_are_learned_and_kept(spark, long):
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, lang, 150 if lang in long else rng.choice([5, 20])), lang, "") for i in range(150) for lang in [list(SYLLABLES)[i % 3]]]
+    docs = spark.createDataFrame([*rows, (999, "12 7", None, "")], SCHEMA)
+    got = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, F.lit(True)).collect()}
+    assert sum(got[r[0]] == r[2] for r in rows) >= 148
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() >= 148
+
+
 def test_nothing_to_learn_from_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", None, "")], SCHEMA)
     assert language_id.identify(docs, F.lit(True)).first()["lang_pred"] == "und"
