@@ -9,7 +9,11 @@ key and on the characters between them.
 Values are checked before they are replaced:
 
 * payment cards: 12 to 19 digits, single blanks or hyphens allowed, with a right
-  check digit; the first digit is kept and the check digit computed anew
+  check digit; the first digit is kept and the check digit computed anew.  Other
+  numbers may stand a blank away, so cards are looked for in each run of numbers:
+  first those grouped as on cards, then longer before shorter ones.  After
+  the replacement another part of the run can pass the check, so to undo it one
+  may have to know which numbers were cards
 * telephone numbers of the North American plan, +1 optional; the first digits of
   the area code and the exchange are kept
 * IPv4 addresses, each part up to 255
@@ -27,8 +31,11 @@ EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w/-]|\.\d)"
 PHONE = r"(?<![\w-])(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\w-])"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){11,18}(?![\w-])"
-VALUE = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
+OTHERS = "|".join((EMAIL, ADDRESS, DATE, PHONE))
+NUMBER = r"\d++(?:-\d++)*+(?![\w-])"
+NUMBERS = rf"(?<![\w-])(?=\d(?:[ -]?\d){{11}}){NUMBER}(?: (?!{OTHERS}){NUMBER})*+"  # may hold cards
+VALUE = f"{OTHERS}|{NUMBERS}"
+USUAL_CARD = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5})[ -]?$"
 # Days of a century as a product of two numbers: of 36,524 days, and of 36,525 where its first year is a leap year.
 CENTURY = {36524: (92, 397), 36525: (75, 487)}
 
@@ -45,41 +52,97 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all("text", F.lit(VALUE), F.lit(0))
     new = F.transform(found, lambda value: pseudonym(value, key))
     pieces = F.zip_with(F.split("text", VALUE, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    old = F.size(F.filter(F.transform(found, is_valid), lambda ok: ok))
+    old = F.aggregate(F.transform(found, count_valid), F.lit(0), lambda total, n: total + n)
     return docs.withColumns(
         {"text": F.when(has, F.array_join(pieces, "")).otherwise(F.col("text")), "n_replaced": F.when(has, old).otherwise(0).cast("long")}
     )
 
 
-def is_valid(value: Column) -> Column:
-    """Whether a value that matches ``VALUE`` exists: its check digit, date or address parts are right."""
+def count_valid(value: Column) -> Column:
+    """How many values exist in one that matches ``VALUE``: only a run of numbers can hold several, its cards."""
+    return F.when(value.rlike(f"^(?:{OTHERS})$"), _is_valid(value).cast("int")).otherwise(_with_groups(value, lambda _, cards: F.size(cards)))
+
+
+def _is_valid(value: Column) -> Column:
+    """Whether the parts of an address or a date are right; other values always are."""
     numbers = F.transform(F.split(value, r"\."), lambda part: F.try_to_number(part, F.lit("999")))
     return (
         F.when(value.contains("@") | value.rlike(f"^(?:{PHONE})$"), True)
         .when(value.rlike(f"^(?:{ADDRESS})$"), F.forall(numbers, lambda n: n < 256))
-        .when(value.rlike(f"^(?:{DATE})$"), _date(value).isNotNull())
-        .otherwise(_check_sum(_digits(value)) % 10 == 0)
+        .otherwise(_date(value).isNotNull())
     )
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a value that matches ``VALUE``; the value itself if it is not valid."""
+    """What replaces a value that matches ``VALUE``; the value itself if it is not valid."""
     digits = _digits(value)
-    start = F.substring(digits, 1, F.length(digits) - 1)
-    card = _shifted(start, key, "card", (0,))
-    card = F.concat(card, F.pmod(-_check_sum(F.concat(card, F.lit("0"))), F.lit(10)).cast("string"))
     phone = F.concat(F.substring(digits, 1, F.length(digits) - 10), _shifted(F.right(digits, F.lit(10)), key, "phone", (0, 3)))
     name, host = F.substring_index(value, "@", 1), F.regexp_extract(value, "@.*$", 0)
     return (
-        F.when(~is_valid(value), value)
+        F.when(~value.rlike(f"^(?:{OTHERS})$"), _new_cards(value, key))
+        .when(~_is_valid(value), value)
         .when(value.contains("@"), F.concat(_shifted(name, key, "email", ()), host))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _new_address(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), _new_date(value, key))
-        .when(value.rlike(f"^(?:{PHONE})$"), _refilled(value, phone))
-        .otherwise(_refilled(value, card))
+        .otherwise(_refilled(value, phone))
     )
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _with_groups(run: Column, use) -> Column:
+    """``use(groups, cards)``: the groups of digits of a run of numbers, each with the blank or hyphen
+    after it, and the cards among them (first, from 1, and count of groups), none of which overlap.
+    """
+
+    def parts(groups: Column) -> Column:
+        def part(first: Column, count: Column) -> Column:
+            text = F.array_join(F.slice(groups, first, count), "")
+            digits = _digits(text)
+            size = F.length(digits)
+            rank = F.when(text.rlike(USUAL_CARD), 0).otherwise(1)
+            found = F.struct(rank.alias("rank"), (-size).alias("size"), first.alias("first"), count.alias("count"))
+            return F.when(size.between(12, 19), F.when(_check_sum(digits) % 10 == 0, found))
+
+        def starting(first: Column) -> Column:
+            return F.transform(F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - first + 1)), lambda count: part(first, count))
+
+        return F.array_sort(F.filter(F.flatten(F.transform(F.sequence(F.lit(1), F.size(groups)), starting)), lambda p: p.isNotNull()))
+
+    def add(cards: Column, new: Column) -> Column:
+        def meets(card: Column) -> Column:
+            return (card["first"] < new["first"] + new["count"]) & (new["first"] < card["first"] + card["count"])
+
+        return F.when(F.exists(cards, meets), cards).otherwise(F.concat(cards, F.array(new)))
+
+    def chosen(groups: Column) -> Column:
+        return _let(parts(groups), lambda found: F.aggregate(found, F.slice(found, 1, 0), add))
+
+    return _let(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0)), lambda groups: _let(chosen(groups), lambda cards: use(groups, cards)))
+
+
+def _new_cards(run: Column, key: str) -> Column:
+    """A run of numbers with its cards replaced."""
+
+    def new_card(value: Column) -> Column:
+        digits = _digits(value)
+        card = _shifted(F.substring(digits, 1, F.length(digits) - 1), key, "card", (0,))
+        return _refilled(value, F.concat(card, F.pmod(-_check_sum(F.concat(card, F.lit("0"))), F.lit(10)).cast("string")))
+
+    def refill(groups: Column, cards: Column) -> Column:
+        def group(text: Column, i: Column) -> Column:
+            own = F.get(F.filter(cards, lambda c: (c["first"] <= i + 1) & (i + 1 < c["first"] + c["count"])), F.lit(0))
+            whole = _let(F.array_join(F.slice(groups, own["first"], own["count"]), ""), new_card)
+            return F.when(own.isNull(), text).when(own["first"] == i + 1, whole).otherwise("")
+
+        return F.array_join(F.transform(groups, group), "")
+
+    return _with_groups(run, refill)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 

@@ -54,6 +54,22 @@ def test_values_keep_their_format_and_links(spark):
     assert got != replaced(spark, texts, "other")
 
 
+def test_cards_next_to_other_numbers(spark):
+    card, other, phone = "4111 1111 1111 1111", "378282246310005", "212-555-0143"
+    alone = {v: replaced(spark, [v])[0][0] for v in (card, other, phone, "2024-01-31", "01/31/2024", "8.8.8.8")}
+    assert all(old != new for old, new in alone.items())
+    forms = ["{c} 12/27", "{c} 123", "{c} 12/27 123", "7 {c}", "123 {c} 12 27", "1 {o} 250 2 {c} 99", "{c} {o}", "{c} {p}", "12 {p}"]
+    forms += ["{c} {d}", "{c} {e} {o}", "{c} {a}", "{c} 5-x", "12/27 {c}"]
+    names = {"c": card, "o": other, "p": phone, "d": "2024-01-31", "e": "01/31/2024", "a": "8.8.8.8"}
+    got = replaced(spark, [f.format(**names) for f in forms])
+    assert got == [(f.format(**{k: alone[v] for k, v in names.items()}), f.count("{")) for f in forms]
+
+
+def test_long_runs_of_numbers(spark):
+    texts = [" ".join(["12345"] * 3000), "7" * 50_000, "12345678-1234-1234-1234-123456789abc"]
+    assert [shape(t) for t, _ in replaced(spark, texts)] == [shape(t) for t in texts]
+
+
 def test_different_values_stay_different(spark):
     start = datetime.date(1900, 1, 1)
     days = [str(start + datetime.timedelta(i)) for i in range(3000)]
