@@ -15,6 +15,7 @@ from settleflow.llm import (
     near_documents,
     packing,
     pseudonyms,
+    simhash,
     spots,
     vector_search,
 )
@@ -82,3 +83,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, learned from two thirds of them."""
     return language_id.identify(_documents(spark, folder), _remainder(3) != 1)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, and the group of documents whose fingerprints almost agree."""
+    return simhash.near_copies(_documents(spark, folder))
