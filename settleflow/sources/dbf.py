@@ -1,50 +1,49 @@
-"""dBASE III (DBF) files as DataFrames.
+"""dBASE III and Visual FoxPro (DBF) files as DataFrames.
 
 Input is a DataFrame with one row per landed file in Spark's ``binaryFile``
 layout: ``path``, ``modification_time`` (``modificationTime`` is accepted),
 ``length`` and ``content``.  :func:`landed_files` reads such a frame from
 storage; a table of landed files works the same way.
 
-How a scan runs, for files of any size:
-
-1. Each path is kept once, from its latest copy (a semi-join against the
-   ``max(modification_time)`` per path).
-2. The header is parsed with SQL expressions over the binary column: record
-   count, header and record length, field names, types, widths, decimals.
-3. The records of each file are cut into chunks of about ``chunk_bytes``.
-   The live records of each chunk are counted from their flag bytes and
-   prefix-summed per file, so every chunk knows how many live records precede
-   it.  This is what keeps record numbers gap-free whatever the parallelism.
-4. Chunks are hash-partitioned on (path, chunk), which spreads one large file
-   over many tasks, then split into records by a vectorised Arrow function.
-5. Fields are cut out of each record and decoded by built-in expressions
-   (``decode`` for the file's charset, ``try_cast``, ``try_to_date``).
+A scan reads the bytes of each file once and shuffles them once:
+
+1. An Arrow pass over the files parses each header, checks the file, and cuts its
+   records into chunks of about ``chunk_bytes``.  It has the whole file at hand, so
+   every chunk knows how many live records precede it.  This keeps record numbers
+   gap-free whatever the parallelism.
+2. Chunks are spread by (path, modification_time, chunk), so a large file is
+   decoded by many tasks.  The same shuffle drops the chunks of copies that a later
+   one replaced: it joins them to the latest copies, of which it reads no bytes.
+3. A second Arrow pass cuts the wanted fields out of all records of a chunk
+   together.  Binary types are decoded there, texts by built-in expressions.
 
 Decoding rules: C is text in the file's charset with trailing spaces removed
 (blank gives ''); N and F are numbers (blank gives NULL); D is ``yyyyMMdd``
-(blank gives NULL); L is true for T/Y, false for F/N and NULL otherwise; M
-(memo) has no memo file to read and gives NULL.  Field names match ignoring
-case and come out in lower case.
+(blank gives NULL); L is true for T/Y, false for F/N and NULL otherwise; I is a
+32-bit integer, Y an amount in ten-thousandths and T a time (zeros give NULL),
+all little-endian; M (memo) has no memo file to read and gives NULL.  Field names
+match ignoring case and come out in lower case.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, Iterable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from settleflow.session import configure
+from settleflow.sources import dbf_layout as layout
 
 # Aim for chunks of this many bytes: big enough to amortise the per-chunk cost,
 # small enough that one chunk never strains a task.
 DEFAULT_CHUNK_BYTES = 8 << 20
 
-DELETED_FLAG = "2A"  # hex of '*', the flag byte of a deleted record
-HEADER_TERMINATOR = "0D"  # hex of the byte that ends the field descriptors
-
 
 @dataclass(frozen=True)
 class DbfField:
@@ -92,248 +91,99 @@ def _normalise(files: DataFrame) -> DataFrame:
     return files
 
 
-def latest_copies(files: DataFrame) -> DataFrame:
-    """One row per path: the copy with the greatest ``modification_time``."""
-    files = _normalise(files)
-    latest = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
-    return files.join(latest, ["path", "modification_time"], "left_semi")
-
-
 def file_name_starts(prefix: str) -> Column:
     """True for rows whose file name (last path segment) starts with ``prefix``."""
     return F.substring_index(F.col("path"), "/", -1).startswith(prefix)
 
 
-def _hex_byte(k: int) -> str:
-    """SQL for the hex digits of header byte ``k`` (0-based) in ``_h``."""
-    return f"substr(_h, {2 * k + 1}, 2)"
-
-
-def _le(k: int, n: int) -> str:
-    """SQL for the little-endian unsigned integer of ``n`` header bytes at ``k``."""
-    digits = ", ".join(_hex_byte(k + j) for j in reversed(range(n)))
-    return f"cast(conv(concat({digits}), 16, 10) as bigint)"
-
-
-def with_header(files: DataFrame, width_overrides: Mapping[str, int] | None = None) -> DataFrame:
-    """Add the parsed header and the record layout to each file row.
-
-    Added columns: ``header_records``, ``header_length``, ``record_length``,
-    ``field_names`` (as stored), ``field_types``, ``field_widths`` (declared),
-    ``field_decimals``, ``widths`` (after ``width_overrides``, keyed by field
-    name in any case), ``offsets`` (0-based start of each field in a record),
-    ``present_records`` (complete records present, up to the declared count),
-    ``damaged`` (fewer bytes than the header promises) and ``width_mismatch``
-    (1 + the sum of ``widths`` differs from the record length).
-
-    The header is read from the hex text of the first 64 KiB.  Lambdas only
-    touch their own arguments, so the file bytes are read a fixed number of
-    times per file, never once per field or record.
-    """
-    df = _normalise(files).withColumn("_h", F.expr("hex(substring(content, 1, 65535))"))
-    df = df.withColumns(
-        {
-            "header_records": F.expr(_le(4, 4)),
-            "header_length": F.expr(_le(8, 2)).cast("int"),
-            "record_length": F.expr(_le(10, 2)).cast("int"),
-            "_size": F.expr("octet_length(content)"),
-        }
-    )
-    # Field descriptors: 32 bytes (64 hex digits) each from byte 32 up to the
-    # 0x0D terminator, which the padding of some writers follows.
-    df = df.withColumn(
-        "_descs",
-        F.expr(
-            f"""
-            transform(regexp_extract_all(substr(_h, 65, greatest(header_length - 32, 0) * 2), '[0-9A-F]{{1,64}}', 0),
-                d -> named_struct(
-                    'term', substr(d, 1, 2) = '{HEADER_TERMINATOR}' OR length(d) < 64,
-                    'name', split_part(decode(unhex(substr(d, 1, 22)), 'ISO-8859-1'), chr(0), 1),
-                    'type', decode(unhex(substr(d, 23, 2)), 'ISO-8859-1'),
-                    'width', cast(conv(substr(d, 33, 2), 16, 10) as int),
-                    'decimals', cast(conv(substr(d, 35, 2), 16, 10) as int)))
-            """
-        ),
-    )
-    df = df.withColumn(
-        "_fields",
-        F.expr("slice(_descs, 1, coalesce(nullif(array_position(_descs.term, true), 0) - 1, size(_descs)))"),
-    )
-    widths = "_fields.width"
-    if width_overrides:
-        cases = " ".join(
-            f"WHEN lower(f.name) = '{name.lower()}' THEN {int(w)}" for name, w in width_overrides.items()
-        )
-        widths = f"transform(_fields, f -> CASE {cases} ELSE f.width END)"
-    df = df.withColumns(
-        {
-            "field_names": F.expr("_fields.name"),
-            "field_types": F.expr("_fields.type"),
-            "field_widths": F.expr("_fields.width"),
-            "field_decimals": F.expr("_fields.decimals"),
-            "widths": F.expr(widths),
-        }
-    )
-    df = df.withColumns(
-        {
-            "offsets": F.expr(
-                "aggregate(widths, named_struct('at', cast(array() as array<int>), 'next', 1),"
-                " (s, w) -> named_struct('at', concat(s.at, array(s.next)), 'next', s.next + w), s -> s.at)"
-            ),
-            "present_records": F.expr(
-                "IF(record_length > 0, greatest(0L, least(header_records,"
-                " (_size - header_length) div record_length)), 0L)"
-            ),
-            "damaged": F.expr("coalesce(_size < header_length + header_records * record_length, true)"),
-            "width_mismatch": F.expr("1 + aggregate(widths, 0, (a, x) -> a + x) <> record_length"),
-        }
-    )
-    return df.drop("_size", "_h", "_descs", "_fields")
-
+ARROW = {
+    T.StringType(): pa.string(),
+    T.IntegerType(): pa.int32(),
+    T.LongType(): pa.int64(),
+    T.BooleanType(): pa.bool_(),
+    T.BinaryType(): pa.binary(),
+    T.TimestampNTZType(): pa.timestamp("us"),
+    T.DecimalType(19, 4): pa.decimal128(19, 4),
+    T.ArrayType(T.IntegerType()): pa.list_(pa.int32()),
+    T.ArrayType(T.StringType()): pa.list_(pa.string()),
+}
+
+
+def _per_file(
+    files: DataFrame, carried: Sequence[str], schema: str, rows: Callable[[pa.Buffer | None], Iterator[tuple]]
+) -> DataFrame:
+    """Rows that ``rows`` makes of each file's content, after the ``carried`` columns of the file."""
+    made = T.StructType.fromDDL(schema) if schema else T.StructType()
+    kinds = [ARROW[f.dataType] for f in made]
+    whole = T.StructType([files.schema[c] for c in carried] + list(made))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waiting, owners, size = [], [], 0
+            known = batch.select(list(carried))
 
-def _chunk_rows(good: DataFrame, carried: Sequence[str], chunk_bytes: int, slices: int) -> DataFrame:
-    """One row per chunk of records, with its bytes, spread by (path, chunk).
+            def flush():
+                columns = [pa.array(c, k) for c, k in zip(zip(*waiting, strict=True), kinds, strict=True)]
+                return pa.RecordBatch.from_arrays([*known.take(pa.array(owners)).columns, *columns], names=whole.names)
 
-    Adds ``chunk``, ``first`` (first record), ``n`` (records) and
-    ``live_before`` (live records of the file before the chunk).  Chunk bounds
-    come from a stepped sequence; live records are counted per chunk by an
-    explode over the chunk's flag bytes after the shuffle, prefix-summed per
-    file over the few chunk rows, and joined back on (path, chunk), which is
-    the partitioning the chunks already have.
-    """
-    per = f"greatest(1, {int(chunk_bytes)} div greatest(record_length, 1))"
-    firsts = f"IF(present_records > 0, sequence(0L, present_records - 1, cast({per} as bigint)), array())"
-    chunks = good.select(
-        *carried, "header_length", "present_records", F.expr(f"{per}").alias("_per"), "content",
-        F.posexplode(F.expr(firsts)).alias("chunk", "first"),
-    )
-    chunks = chunks.select(
-        *carried,
-        "chunk",
-        "first",
-        F.expr("least(_per, present_records - first)").alias("n"),
-        F.expr(
-            "substring(content, cast(header_length + first * record_length + 1 as int),"
-            " cast(least(_per, present_records - first) * record_length as int))"
-        ).alias("chunk_bytes"),
-    ).repartition(slices, "path", "chunk")
-    flags = chunks.select(
-        "path", "chunk", "record_length", "chunk_bytes", F.explode(F.expr("sequence(0L, n - 1)")).alias("_i")
-    )
-    live = flags.where(
-        F.expr(f"hex(substring(chunk_bytes, cast(_i * record_length + 1 as int), 1)) <> '{DELETED_FLAG}'")
-    ).groupBy("path", "chunk").agg(F.count(F.lit(1)).alias("_live"))
-    every = chunks.select("path", "chunk").join(live, ["path", "chunk"], "left")
-    before = F.sum(F.coalesce("_live", F.lit(0))).over(
-        Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = every.select("path", "chunk", F.coalesce(before, F.lit(0)).cast("bigint").alias("live_before"))
-    return chunks.join(offsets, ["path", "chunk"])
+            for i, content in enumerate(batch["content"]):
+                for row in rows(content.as_buffer() or pa.py_buffer(b"")):
+                    waiting.append(row)
+                    owners.append(i)
+                    size += sum(len(v) for v in row if isinstance(v, pa.Buffer | bytes))
+                    if size >= DEFAULT_CHUNK_BYTES:
+                        yield flush()
+                        waiting, owners, size = [], [], 0
+            if waiting:
+                yield flush()
 
+    return files.select(*carried, "content").mapInArrow(run, whole)
 
-def _record_splitter(pass_through: Sequence[str]):
-    """An Arrow function that turns chunk rows into record rows.
 
-    Each input row carries ``chunk_bytes`` (whole records), ``record_length``
-    and ``first``; each output row is one record with its ``position`` in the
-    file, ``deleted`` flag, ``live_in_chunk`` (live records of the chunk up to
-    and including it) and the raw ``record``.  ``pass_through`` columns are
-    repeated onto every record of their chunk.  Kept free of references to
-    this package so that workers need only NumPy and PyArrow to run it.
-    """
-    keep = list(pass_through)
+def _latest(files: DataFrame) -> DataFrame:
+    """(path, modification_time, length) of the latest copy of each path; contents are not read."""
+    return files.groupBy("path").agg(F.max_by("length", "modification_time").alias("length"), F.max("modification_time").alias("modification_time"))
 
-    def split(batches):
-        import numpy as np
-        import pyarrow as pa
 
-        for batch in batches:
-            rec_len = batch.column("record_length").to_numpy(zero_copy_only=False)
-            first = batch.column("first").to_numpy(zero_copy_only=False)
-            data = batch.column("chunk_bytes")
-            carried = batch.select(keep)
-            for j in range(batch.num_rows):
-                buf = data[j].as_buffer()
-                width = int(rec_len[j])
-                n = len(buf) // width if width > 0 else 0
-                if n == 0:
-                    continue
-                raw = np.frombuffer(buf, dtype=np.uint8, count=n * width).reshape(n, width)
-                deleted = raw[:, 0] == 0x2A
-                live = np.cumsum(~deleted, dtype=np.int64)
-                records = pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(width), n, [None, buf]
-                ).cast(pa.binary())
-                rows = carried.slice(j, 1).take(pa.array(np.zeros(n, dtype=np.int64)))
-                columns = list(rows.columns) + [
-                    pa.array(np.arange(n, dtype=np.int64) + int(first[j])),
-                    pa.array(deleted),
-                    pa.array(live),
-                    records,
-                ]
-                names = keep + ["position", "deleted", "live_in_chunk", "record"]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    return split
-
-
-def _decode(dtype: T.DataType, raw: str, encoding: str) -> str:
-    """SQL that decodes the field bytes ``raw`` into ``dtype``."""
-    text = f"trim(decode({raw}, 'ISO-8859-1'))"
-    if isinstance(dtype, T.StringType):
-        return f"rtrim(decode({raw}, '{encoding}'))"
-    if isinstance(dtype, T.BooleanType):
-        return (
-            f"CASE upper({text}) WHEN 'T' THEN true WHEN 'Y' THEN true"
-            " WHEN 'F' THEN false WHEN 'N' THEN false END"
-        )
-    if isinstance(dtype, T.DateType):
-        return f"try_to_date(nullif({text}, ''), 'yyyyMMdd')"
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        # Integer targets drop any fraction the file writes.
-        return f"try_cast(try_cast({text} AS decimal(38, 10)) AS {dtype.simpleString()})"
-    return f"try_cast({text} AS {dtype.simpleString()})"
+def _of_latest(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return rows.join(_latest(files), ["path", "modification_time"], "left_semi")
 
 
 def _field_type(letter: str, width: int, decimals: int) -> T.DataType:
     """Spark type of a DBF field, for scans that take the schema from headers."""
-    letter = letter.upper()
     if letter in ("N", "F"):
         precision = max(1, min(width, 38))
         return T.DecimalType(precision, min(decimals, precision))
-    if letter == "D":
-        return T.DateType()
-    if letter == "L":
-        return T.BooleanType()
-    if letter == "I":
-        return T.IntegerType()
-    return T.StringType()
+    known = {"D": T.DateType(), "L": T.BooleanType(), "I": T.IntegerType(), "Y": T.DecimalType(19, 4), "T": T.TimestampNTZType()}
+    return known.get(letter, T.StringType())
 
 
-def infer_fields(headers: DataFrame) -> list[DbfField]:
+def infer_fields(files: DataFrame, width_overrides: Mapping[str, int] | None = None) -> list[DbfField]:
     """Output fields for a header-typed scan: every field of every file.
 
     Collects only the distinct field layouts, which are few, and merges them
     in header order.  A field that differs in width between files takes the
     widest numeric type.
     """
-    layouts = (
-        headers.select("field_names", "field_types", "widths", "field_decimals")
-        .distinct()
-        .collect()
-    )
+    overrides = {k.lower(): v for k, v in (width_overrides or {}).items()}
+
+    def fields(content: pa.Buffer) -> Iterator[tuple]:
+        header = layout.read_header(content)
+        if header:
+            yield header.names, header.types, header.real_widths(overrides), header.decimals
+
+    schema = "names array<string>, types array<string>, widths array<int>, decimals array<int>"
+    found = _of_latest(_per_file(files, ["path", "modification_time"], schema, fields), files)
+    layouts = found.select("names", "types", "widths", "decimals").distinct().collect()
     order: list[str] = []
     kinds: dict[str, tuple[str, int, int]] = {}
-    for row in sorted(layouts, key=lambda r: -len(r.field_names)):
+    for row in sorted(layouts, key=lambda r: (-len(r.names), r.names)):
         prev = None
-        for name, letter, width, dec in zip(
-            row.field_names, row.field_types, row.widths, row.field_decimals
-        ):
+        for name, letter, width, dec in zip(row.names, row.types, row.widths, row.decimals, strict=True):
             key = name.lower()
             if key not in kinds:
-                at = order.index(prev) + 1 if prev is not None else 0
-                order.insert(at, key)
-                kinds[key] = (letter, width, dec)
+                order.insert(order.index(prev) + 1 if prev is not None else 0, key)
+                kinds[key] = (letter.upper(), width, dec)
             else:
                 old = kinds[key]
                 kinds[key] = (old[0], max(old[1], width), max(old[2], dec))
@@ -341,17 +191,111 @@ def infer_fields(headers: DataFrame) -> list[DbfField]:
     return [DbfField(key, _field_type(*kinds[key])) for key in order]
 
 
-def _rejection_reason(fields: Sequence[DbfField]) -> Column:
-    missing = [
-        F.when(~F.array_contains(F.col("_names_lc"), f.source_key), F.lit(f"missing field {f.source_key}"))
-        for f in fields
-        if f.required and f.default is None
-    ]
-    return F.coalesce(
-        F.when(F.col("damaged"), F.lit("damaged: fewer bytes than the header declares")),
-        F.when(F.col("width_mismatch"), F.lit("field widths disagree with the record length")),
-        *missing,
-    )
+def _fault(header: layout.Header | None, size: int, fields: Sequence[DbfField] | None, widths: list[int]) -> str | None:
+    """Why a file gives no rows, if it does not; without ``fields``, only its size counts."""
+    if header is None or size < header.header_length + header.records * header.record_length:
+        return "damaged: fewer bytes than the header declares"
+    if fields is None:
+        return None
+    if 1 + sum(widths) != header.record_length:
+        return "field widths disagree with the record length"
+    names = {n.lower() for n in header.names}
+    lacking = [f.source_key for f in fields if f.required and f.default is None and f.source_key not in names]
+    return f"missing field {lacking[0]}" if lacking else None
+
+
+CHUNKS = "chunk int, first bigint, live_before bigint, record_length int, starts array<int>, widths array<int>, kinds array<string>, records binary"
+
+
+def _chunks(files: DataFrame, carried: Sequence[str], fields: Sequence[DbfField] | None, overrides: Mapping[str, int], chunk_bytes: int) -> DataFrame:
+    """Chunks of the records of all sound files, and where each wanted field lies in them (start 0: nowhere)."""
+
+    def cut(content: pa.Buffer) -> Iterator[tuple]:
+        header = layout.read_header(content)
+        widths = header.real_widths(overrides) if header else []
+        if _fault(header, len(content), fields, widths) or not header.record_length:
+            return
+        starts = np.cumsum([1, *widths]).tolist()
+        places = {n.lower(): p for n, *p in reversed(list(zip(header.names, starts, widths, header.types, strict=False)))}
+        wanted = [places.get(f.source_key, (0, 0, "")) for f in fields or ()]
+        at = [list(c) for c in zip(*wanted, strict=True)] or [[], [], []]
+        found = layout.records(content, header.header_length, header.records, header.record_length)
+        per = max(1, chunk_bytes // header.record_length)
+        live = 0
+        for chunk, first in enumerate(range(0, header.records, per)):
+            part = found[first : first + per]
+            cut_out = content.slice(header.header_length + first * header.record_length, part.size)
+            yield chunk, first, live, header.record_length, *at, cut_out.to_pybytes()
+            live += np.count_nonzero(part[:, 0] != layout.DELETED)
+
+    return _per_file(files, carried, CHUNKS, cut)
+
+
+def _decoder(carried: Sequence[str], fields: Sequence[DbfField], schema: T.StructType, include_deleted: bool):
+    """An Arrow function from chunks to records: carried columns, position, deleted, record_no and raw fields."""
+    columns = [(i, name[:2], ARROW[schema[name].dataType]) for i in range(len(fields)) for name in (f"_t{i}", f"_n{i}", f"_a{i}") if name in schema.names]
+
+    def value(raw, kind, part, arrow):
+        if part == "_a":
+            return pa.array(np.full(len(raw), not raw.shape[1]))
+        typed = layout.binary_values(raw, kind) if kind else None
+        if part == "_n":
+            return typed if typed is not None and typed.type == arrow else pa.nulls(len(raw), arrow)
+        if not kind or kind in layout.MEMOS:
+            return pa.nulls(len(raw), arrow)
+        return layout.texts(raw) if typed is None else typed.cast(pa.string()).cast(arrow)
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = batch.select(list(carried))
+            for i, row in enumerate(batch.drop_columns([*carried, "records"]).to_pylist()):
+                content = batch["records"][i].as_buffer()
+                width = row["record_length"]
+                found = layout.records(content, 0, len(content) // width, width)
+                deleted = found[:, 0] == layout.DELETED
+                place = np.arange(row["first"], row["first"] + len(found))
+                number = place + 1 if include_deleted else np.cumsum(~deleted) + row["live_before"]
+                if not include_deleted and deleted.any():
+                    found, place, number, deleted = (a[~deleted] for a in (found, place, number, deleted))
+                fields_of = list(zip(row["starts"], row["widths"], row["kinds"], strict=True))
+                cut = lambda k: (found[:, fields_of[k][0] : sum(fields_of[k][:2])], fields_of[k][2].upper())
+                rows = known.take(pa.array(np.full(len(found), i)))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(place), pa.array(deleted), pa.array(number), *(value(*cut(k), part, arrow) for k, part, arrow in columns)],
+                    names=schema.names,
+                )
+
+    return decode
+
+
+def _decoded(field: DbfField, i: int, encoding: str) -> Column:
+    """The value of field ``i`` from its raw columns: bytes of text ``_t``, binary values ``_n``, absence ``_a``."""
+    dtype, raw = field.dtype, f"_t{i}"
+    kind, text = dtype.simpleString(), f"trim(decode({raw}, 'ISO-8859-1'))"
+    if isinstance(dtype, T.StringType):
+        value = f"rtrim(decode({raw}, '{encoding}'))"
+    elif isinstance(dtype, T.BooleanType):
+        value = f"CASE WHEN upper({text}) IN ('T', 'Y') THEN true WHEN upper({text}) IN ('F', 'N') THEN false END"
+    elif isinstance(dtype, T.DateType):
+        value = f"try_to_date(nullif({text}, ''), 'yyyyMMdd')"
+    elif isinstance(dtype, T.IntegralType):
+        # Integer targets drop any fraction the file writes.
+        value = f"coalesce(try_cast(_n{i} AS {kind}), try_cast(try_cast({text} AS decimal(38, 10)) AS {kind}))"
+    elif _binary_type(dtype):
+        value = f"coalesce(try_cast(_n{i} AS {kind}), try_cast({text} AS {kind}))"
+    else:
+        value = f"try_cast({text} AS {kind})"
+    column = F.expr(value)
+    if field.default is not None:
+        column = F.when(F.col(f"_a{i}"), F.lit(field.default).cast(dtype)).otherwise(column)
+    return column.cast(dtype).alias(field.name)
+
+
+def _binary_type(dtype: T.DataType) -> T.DataType | None:
+    """Type in which binary values of a field reach the JVM, if it can have any besides texts."""
+    if isinstance(dtype, T.NumericType):
+        return T.DecimalType(19, 4)
+    return T.TimestampNTZType() if isinstance(dtype, T.TimestampType | T.TimestampNTZType) else None
 
 
 def scan(
@@ -363,10 +307,9 @@ def scan(
     width_overrides: Mapping[str, int] | None = None,
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     slices: int | None = None,
-    latest_only: bool = True,
     file_columns: Sequence[str] = (),
 ) -> DbfScan:
-    """Decode DBF files into rows.
+    """Decode DBF files into rows, each path from its latest copy.
 
     Output columns: ``deleted`` (only with ``include_deleted``), ``path``,
     ``record_no``, then one column per field.  ``record_no`` counts live
@@ -380,67 +323,53 @@ def scan(
     ``spark.sql.shuffle.partitions``).  ``file_columns`` (such as
     ``modification_time``) are carried onto every row after ``path``.
     """
-    spark = files.sparkSession
-    configure(spark)
-    source = latest_copies(files) if latest_only else _normalise(files)
-    headers = with_header(source, width_overrides).withColumn(
-        "_names_lc", F.expr("transform(field_names, x -> lower(x))")
-    )
-    if fields is None:
-        fields = infer_fields(headers)
-    fields = list(fields)
+    configure(files.sparkSession)
+    files = _normalise(files)
+    fields = infer_fields(files, width_overrides) if fields is None else list(fields)
+    overrides = {k.lower(): v for k, v in (width_overrides or {}).items()}
 
-    headers = headers.withColumn("_reason", _rejection_reason(fields))
-    rejected = headers.where(F.col("_reason").isNotNull()).select(
-        "path", "modification_time", F.col("_reason").alias("reason")
-    )
-    good = headers.where(F.col("_reason").isNull())
-
-    # Where each wanted field sits in this file's records (NULL when absent).
-    layout = {}
-    for i, f in enumerate(fields):
-        at = F.expr(f"array_position(_names_lc, '{f.source_key}')")
-        layout[f"_pos{i}"] = F.when(at > 0, F.element_at("offsets", at.cast("int")) + 1)
-        layout[f"_len{i}"] = F.when(at > 0, F.element_at("widths", at.cast("int")))
-    good = good.withColumns(layout)
-
-    carried = ["path", *file_columns, "record_length"] + [c for i in range(len(fields)) for c in (f"_pos{i}", f"_len{i}")]
-    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks = _chunk_rows(good, carried, chunk_bytes, n_slices)
-
-    passed = carried + ["live_before"]
-    out_schema = T.StructType(
-        [f for f in chunks.schema.fields if f.name in passed]
-        + [
-            T.StructField("position", T.LongType()),
-            T.StructField("deleted", T.BooleanType()),
-            T.StructField("live_in_chunk", T.LongType()),
-            T.StructField("record", T.BinaryType()),
-        ]
-    )
-    # Keep the pass-through columns in the order the splitter emits them.
-    out_schema = T.StructType(
-        [out_schema[c] for c in passed] + [out_schema[c] for c in ("position", "deleted", "live_in_chunk", "record")]
-    )
-    records = chunks.mapInArrow(_record_splitter(passed), out_schema)
+    def faults(content: pa.Buffer) -> Iterator[tuple]:
+        header = layout.read_header(content)
+        reason = _fault(header, len(content), fields, header.real_widths(overrides) if header else [])
+        if reason:
+            yield (reason,)
 
-    if include_deleted:
-        record_no = F.col("position") + 1
-    else:
-        records = records.where(~F.col("deleted"))
-        record_no = F.col("live_before") + F.col("live_in_chunk")
-
-    columns: list[Column] = []
-    if include_deleted:
-        columns.append(F.col("deleted"))
-    columns += [F.col("path"), *[F.col(c) for c in file_columns], record_no.alias("record_no")]
-    for i, f in enumerate(fields):
-        raw = f"substring(record, _pos{i}, _len{i})"
-        value = F.expr(_decode(f.dtype, raw, encoding))
-        if f.default is not None:
-            value = F.when(F.col(f"_pos{i}").isNull(), F.lit(f.default).cast(f.dtype)).otherwise(value)
-        columns.append(value.cast(f.dtype).alias(f.name))
-    return DbfScan(records.select(*columns), rejected)
+    rejected = _of_latest(_per_file(files, ["path", "modification_time"], "reason string", faults), files)
+    records = _records(files, fields, overrides, chunk_bytes, slices, file_columns, include_deleted)
+    first = ["deleted"] if include_deleted else []
+    return DbfScan(records.select(*first, "path", *file_columns, "record_no", *(_decoded(f, i, encoding) for i, f in enumerate(fields))), rejected)
+
+
+def _records(
+    files: DataFrame,
+    fields: Sequence[DbfField] | None,
+    overrides: Mapping[str, int],
+    chunk_bytes: int,
+    slices: int | None,
+    file_columns: Sequence[str],
+    include_deleted: bool,
+) -> DataFrame:
+    """Raw records of the latest copies, from one read and one shuffle of their bytes."""
+    carried = list(dict.fromkeys(["path", "modification_time", *file_columns]))
+    chunks = _chunks(files, carried, fields, overrides, chunk_bytes)
+    # A chunk fills over half of chunk_bytes, unless it is one longer record: this covers all chunk numbers of a file.
+    numbers = F.sequence(F.lit(0), (F.coalesce("length", F.lit(0)) * 2 / max(1, chunk_bytes)).cast("int") + 1)
+    latest = _latest(files).select("path", "modification_time", F.explode(numbers).alias("chunk"))
+    keys = ["path", "modification_time", "chunk"]
+    parts = slices or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An inner join, as an optimiser would move the repartition behind a semi-join and shuffle whole files by path first.
+    spread = chunks.repartition(parts, *keys).join(latest.repartition(parts, *keys).hint("shuffle_hash"), keys)
+
+    schema = T.StructType([spread.schema[c] for c in carried])
+    schema = schema.add("position", T.LongType()).add("deleted", T.BooleanType()).add("record_no", T.LongType())
+    for i, field in enumerate(fields or ()):
+        schema = schema.add(f"_t{i}", T.BinaryType())
+        if _binary_type(field.dtype):
+            schema = schema.add(f"_n{i}", _binary_type(field.dtype))
+        if field.default is not None:
+            schema = schema.add(f"_a{i}", T.BooleanType())
+    needed = [*carried, *(f.name for f in T.StructType.fromDDL(CHUNKS) if f.name != "chunk")]
+    return spread.select(*needed).mapInArrow(_decoder(carried, fields or (), schema, include_deleted), schema)
 
 
 def record_numbers(files: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES, slices: int | None = None) -> DataFrame:
@@ -449,27 +378,16 @@ def record_numbers(files: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     ``record_no`` is the count of live records up to and including the
     position, the same for any number of slices.  Damaged files give no rows.
     """
-    spark = files.sparkSession
-    configure(spark)
-    headers = with_header(latest_copies(files)).where(~F.col("damaged"))
-    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks = _chunk_rows(headers, ["path", "record_length"], chunk_bytes, n_slices)
-    passed = ["path", "record_length", "live_before"]
-    schema = T.StructType(
-        [
-            T.StructField("path", T.StringType()),
-            T.StructField("record_length", T.IntegerType()),
-            T.StructField("live_before", T.LongType()),
-            T.StructField("position", T.LongType()),
-            T.StructField("deleted", T.BooleanType()),
-            T.StructField("live_in_chunk", T.LongType()),
-            T.StructField("record", T.BinaryType()),
-        ]
-    )
-    records = chunks.mapInArrow(_record_splitter(passed), schema)
-    return records.where(~F.col("deleted")).select(
-        "path", "position", (F.col("live_before") + F.col("live_in_chunk")).alias("record_no")
-    )
+    configure(files.sparkSession)
+    records = _records(_normalise(files), None, {}, chunk_bytes, slices, [], False)
+    return records.select("path", "position", "record_no")
+
+
+AUDIT = (
+    "header_length int, record_length int, header_records bigint, field_names array<string>, field_types array<string>,"
+    " field_widths array<int>, field_decimals array<int>, present_records bigint, live_records bigint, deleted_records bigint,"
+    " width_mismatch boolean, damaged boolean"
+)
 
 
 def catalog(files: DataFrame) -> DataFrame:
@@ -477,37 +395,28 @@ def catalog(files: DataFrame) -> DataFrame:
 
     Header layout as declared, records present against declared, live and
     deleted records among those present, and the width and damage checks.
-    Only the flag byte of each record is read; no record is decoded.
+    Only the flag byte of each record is read; no record is decoded, and no
+    content leaves its task.  A file too short to state its header counts as
+    damaged and has no layout.
     """
     configure(files.sparkSession)
-    headers = with_header(latest_copies(files))
-    flags = headers.select(
-        "path", "header_length", "record_length", "content", F.explode(F.expr("sequence(0L, present_records - 1)")).alias("_i")
-    ).where(F.col("present_records") > 0)
-    live = flags.where(
-        F.expr(
-            "hex(substring(content, cast(header_length + _i * record_length + 1 as int), 1))"
-            f" <> '{DELETED_FLAG}'"
-        )
-    ).groupBy("path").agg(F.count(F.lit(1)).alias("live_records"))
-    headers = headers.join(live, "path", "left").withColumn("live_records", F.coalesce("live_records", F.lit(0)))
-    return headers.select(
-        "path",
-        "modification_time",
-        "length",
-        "header_length",
-        "record_length",
-        "header_records",
-        "field_names",
-        "field_types",
-        "field_widths",
-        "field_decimals",
-        "present_records",
-        "live_records",
-        (F.col("present_records") - F.col("live_records")).alias("deleted_records"),
-        F.expr("1 + aggregate(field_widths, 0, (a, x) -> a + x) <> record_length").alias("width_mismatch"),
-        (F.col("present_records") < F.col("header_records")).alias("damaged"),
-    )
+    files = _normalise(files)
+
+    def audit(content: pa.Buffer) -> Iterator[tuple]:
+        header = layout.read_header(content)
+        if header is None:
+            yield *[None] * 7, 0, 0, 0, None, True
+            return
+        present = header.present(len(content))
+        deleted = 0
+        if present:
+            flags = layout.records(content, header.header_length, present, header.record_length)[:, 0]
+            deleted = int(np.count_nonzero(flags == layout.DELETED))
+        fields = (header.names, header.types, header.widths, header.decimals)
+        mismatch = 1 + sum(header.widths) != header.record_length
+        yield header.header_length, header.record_length, header.records, *fields, present, present - deleted, deleted, mismatch, present < header.records
+
+    return _of_latest(_per_file(files, ["path", "modification_time", "length"], AUDIT, audit), files)
 
 
 def scan_files(files: DataFrame, name_prefix: str | None = None, **kwargs) -> DbfScan:
@@ -515,10 +424,3 @@ def scan_files(files: DataFrame, name_prefix: str | None = None, **kwargs) -> Db
     if name_prefix:
         files = files.where(file_name_starts(name_prefix))
     return scan(files, **kwargs)
-
-
-def fields_from(schema: T.StructType | Iterable[tuple[str, T.DataType]]) -> list[DbfField]:
-    """DBF fields for every column of ``schema``, each read from its namesake."""
-    if isinstance(schema, T.StructType):
-        return [DbfField(f.name, f.dataType) for f in schema.fields]
-    return [DbfField(name, dtype) for name, dtype in schema]
