@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,17 @@ def output_root(spark: SparkSession, job: str, source_dir: str) -> str:
     return os.path.join(job_dir(spark, job), digest)
 
 
+def fresh_output(spark: SparkSession, job: str, source_dir: str) -> str:
+    """A new folder for one run of a job over one source folder."""
+    return os.path.join(output_root(spark, job, source_dir), f"run-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table and return it as read from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_name(job: str, source_dir: str, table: str) -> str:
     """A catalog name for one job's table over one source folder."""
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]

@@ -243,7 +243,9 @@ def _decoder(carried: Sequence[str], fields: Sequence[DbfField], schema: T.Struc
             return typed if typed is not None and typed.type == arrow else pa.nulls(len(raw), arrow)
         if not kind or kind in layout.MEMOS:
             return pa.nulls(len(raw), arrow)
-        return layout.texts(raw) if typed is None else typed.cast(pa.string()).cast(arrow)
+        if typed is None:
+            return layout.texts(raw)
+        return (typed.cast(pa.int64()) if kind == "I" else typed).cast(pa.string()).cast(arrow)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -308,8 +310,9 @@ def scan(
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     slices: int | None = None,
     file_columns: Sequence[str] = (),
+    every_copy: bool = False,
 ) -> DbfScan:
-    """Decode DBF files into rows, each path from its latest copy.
+    """Decode DBF files into rows, each path from its latest copy, or from ``every_copy``.
 
     Output columns: ``deleted`` (only with ``include_deleted``), ``path``,
     ``record_no``, then one column per field.  ``record_no`` counts live
@@ -334,8 +337,9 @@ def scan(
         if reason:
             yield (reason,)
 
-    rejected = _of_latest(_per_file(files, ["path", "modification_time"], "reason string", faults), files)
-    records = _records(files, fields, overrides, chunk_bytes, slices, file_columns, include_deleted)
+    rejected = _per_file(files, ["path", "modification_time"], "reason string", faults)
+    rejected = rejected if every_copy else _of_latest(rejected, files)
+    records = _records(files, fields, overrides, chunk_bytes, slices, file_columns, include_deleted, every_copy)
     first = ["deleted"] if include_deleted else []
     return DbfScan(records.select(*first, "path", *file_columns, "record_no", *(_decoded(f, i, encoding) for i, f in enumerate(fields))), rejected)
 
@@ -348,17 +352,20 @@ def _records(
     slices: int | None,
     file_columns: Sequence[str],
     include_deleted: bool,
+    every_copy: bool,
 ) -> DataFrame:
-    """Raw records of the latest copies, from one read and one shuffle of their bytes."""
+    """Raw records of the copies that count, from one read and one shuffle of their bytes."""
     carried = list(dict.fromkeys(["path", "modification_time", *file_columns]))
     chunks = _chunks(files, carried, fields, overrides, chunk_bytes)
-    # A chunk fills over half of chunk_bytes, unless it is one longer record: this covers all chunk numbers of a file.
-    numbers = F.sequence(F.lit(0), (F.coalesce("length", F.lit(0)) * 2 / max(1, chunk_bytes)).cast("int") + 1)
-    latest = _latest(files).select("path", "modification_time", F.explode(numbers).alias("chunk"))
     keys = ["path", "modification_time", "chunk"]
     parts = slices or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # An inner join, as an optimiser would move the repartition behind a semi-join and shuffle whole files by path first.
-    spread = chunks.repartition(parts, *keys).join(latest.repartition(parts, *keys).hint("shuffle_hash"), keys)
+    spread = chunks.repartition(parts, *keys)
+    if not every_copy:
+        # A chunk fills over half of chunk_bytes, unless it is one longer record: this covers all chunk numbers of a file.
+        numbers = F.sequence(F.lit(0), (F.coalesce("length", F.lit(0)) * 2 / max(1, chunk_bytes)).cast("int") + 1)
+        latest = _latest(files).select("path", "modification_time", F.explode(numbers).alias("chunk"))
+        # An inner join, as an optimiser would move the repartition behind a semi-join and shuffle whole files by path first.
+        spread = spread.join(latest.repartition(parts, *keys).hint("shuffle_hash"), keys)
 
     schema = T.StructType([spread.schema[c] for c in carried])
     schema = schema.add("position", T.LongType()).add("deleted", T.BooleanType()).add("record_no", T.LongType())
@@ -379,7 +386,7 @@ def record_numbers(files: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     position, the same for any number of slices.  Damaged files give no rows.
     """
     configure(files.sparkSession)
-    records = _records(_normalise(files), None, {}, chunk_bytes, slices, [], False)
+    records = _records(_normalise(files), None, {}, chunk_bytes, slices, [], False, False)
     return records.select("path", "position", "record_no")
 
 

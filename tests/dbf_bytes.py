@@ -55,6 +55,15 @@ def header(content: bytes):
 def decode_value(raw: bytes, kind: str, dec: int):
     if kind == "C":
         return raw.decode("gbk", errors="replace").rstrip(" ")
+    if kind == "I":
+        return int.from_bytes(raw, "little", signed=True)
+    if kind == "Y":
+        return decimal.Decimal(int.from_bytes(raw, "little", signed=True)).scaleb(-4)
+    if kind == "T":
+        day, ms = struct.unpack("<ii", raw)
+        return datetime.datetime(1970, 1, 1) + datetime.timedelta(days=day - 2440588, milliseconds=ms) if day else None
+    if kind == "M":
+        return None
     text = raw.decode("latin-1").strip()
     if kind in "NF":
         if not text:
