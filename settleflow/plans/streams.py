@@ -14,6 +14,7 @@ from settleflow.sinks.keyed_table import KeyedTable
 from settleflow.streaming.dbf_ingest import run_ingest
 from settleflow.streaming.landings import stream_root
 from settleflow.streaming.order_state import publish_state, run_order_state
+from settleflow.streaming.turnover import run_turnover
 
 
 def order_state_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,6 +33,13 @@ def order_state_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_state(state, table).select(*ORDER_COLUMNS)
 
 
+def security_turnover_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep each security's daily turnover from the order feed read as a stream."""
+    source = os.path.join(source_dir, "stk_order.parquet")
+    root = stream_root(spark, output_root(spark, "security_turnover_stream", source_dir), source)
+    return run_turnover(spark, source, read_table(spark, source_dir, "stk_order").schema, root)
+
+
 def dbf_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Continuously ingest margin statement files as they land; the statement rows so far."""
     source = os.path.join(source_dir, "dbf_file.parquet")

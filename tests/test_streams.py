@@ -8,6 +8,7 @@ import shutil
 from settleflow.plans import orders, statements, streams
 from settleflow.streaming.epochs import committed, read_committed, write_epoch
 from settleflow.streaming.order_state import run_order_state
+from settleflow.streaming.turnover import TURNOVER_SQL, run_turnover
 from tests.oracle import assert_same_rows
 
 
@@ -54,3 +55,40 @@ def test_streams_read_folders_and_replaced_files(spark, sf, tiny, tmp_path):
         got = sorted(streams.order_state_stream(spark, str(tmp_path)).collect(), key=str)
         want = orders.keyed_orders(spark, str(tmp_path)).select(*orders.ORDER_COLUMNS)
         assert got == sorted(want.collect(), key=str)
+
+
+def test_turnover_takes_back_older_versions(spark, sf, tmp_path):
+    # Rows arrive shuffled in three drops; each drop is cut into several micro-batches and followed by a restart.
+    raw = orders.read_table(spark, sf, "stk_order")
+    feed = str(tmp_path / "feed")
+    seen = []
+    for drop in raw.randomSplit([0.2, 0.5, 0.3], seed=3):
+        drop.orderBy("cust_name", "order_qty").repartition(3).write.mode("append").parquet(feed)
+        totals = run_turnover(spark, feed, raw.schema, str(tmp_path / "state"), bytes_per_batch=1)
+        seen.append(totals.count())
+    assert len(committed(spark, str(tmp_path / "state" / "totals"))) == 9
+    assert_same_rows(totals, TURNOVER_SQL, sf, ["stk_order"])
+    again = run_turnover(spark, feed, raw.schema, str(tmp_path / "state"))
+    assert sorted(again.collect()) == sorted(totals.collect())
+
+
+def test_turnover_follows_an_order_to_another_security(spark, tmp_path):
+    # Made-up versions of two orders: one moves to another security, the other has a late older version.
+    columns = "subsys_sn string, trd_date int, order_sn bigint, update_time timestamp_ntz, rec_sn bigint, stk_code string, trd_id string, matched_qty bigint, matched_amt bigint"
+    day = "2018-07-02 10:00:00"
+    drops = [
+        [("1", 20180702, 1, None, 9, "x", "0B", 100, 1000), ("1", 20180702, 2, f"{day}.5", 2, "y", "0S", 50, 700)],
+        [("1", 20180702, 1, day, 1, "y", "0B", 200, 2000), ("1", 20180702, 2, f"{day}.45", 3, "z", "0S", 60, 800)],
+    ]
+    feed = str(tmp_path / "feed")
+    for drop in drops:
+        text = columns.replace("timestamp_ntz", "string")
+        rows = spark.createDataFrame(drop, text).selectExpr(*(f"cast({c.split()[0]} as {c.split()[1]}) {c.split()[0]}" for c in columns.split(", ")))
+        rows.write.mode("append").parquet(feed)
+        got = run_turnover(spark, feed, rows.schema, str(tmp_path / "state"))
+    assert [tuple(r) for r in got.collect()] == [(20180702, "y", 2, 200, 50, 2700)]
+
+
+def test_turnover_of_odd_rows(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(streams.security_turnover_stream(spark, odd), TURNOVER_SQL, odd, ["stk_order"])
