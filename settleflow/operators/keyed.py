@@ -105,22 +105,25 @@ def append_new_keys(
     return table.append(fresh)
 
 
-def upsert(batch: DataFrame, table: KeyedTable, order: Sequence[Column] | None = None) -> DataFrame:
+def upsert(batch: DataFrame, table: KeyedTable, order: Sequence[Column] | None = None, source: str | None = None) -> DataFrame:
     """Replace the rows of keys present in ``batch`` and add the new keys.
 
-    A batch row replaces the stored row of its key whatever their times.  The
-    merged table is staged as a new version and then committed, so a stop
-    part-way leaves the old table, and applying a batch again is idempotent.
+    A batch row replaces the stored row of its key whatever their times.  Only
+    the buckets that the batch falls in are read and written anew.  They are staged
+    and then committed together with ``source``, so a stop part-way leaves the old
+    table, and applying a batch again is idempotent.
     """
     spark = batch.sparkSession
     rows = placed(reject_null_keys(batch, table.key), table)
     rows = latest_versions(rows, table.key, order if order is not None else newest_first())
     if not table.exists(spark):
-        return table.replace(rows)
-    existing = table.open(spark)
+        return table.replace(rows, source)
+    touched = [r[0] for r in batch.select(table.bucket()).distinct().collect()]  # one number per bucket at most
+    if not touched:
+        return table.open(spark)
+    existing = table.open(spark, touched)
     kept = without_keys_of(existing, rows, table.key)
     # Both sides are already placed by the bucket column: the stored rows by
     # their buckets, the batch by its shuffle.  Writing the union needs no
     # further shuffle; each bucket gets one file from each side.
-    merged = kept.unionByName(rows.select(*existing.columns))
-    return table.replace(merged)
+    return table.replace_buckets(kept.unionByName(rows.select(*existing.columns)), touched, source)

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settleflow.session import configure, job_dir
+from settleflow.session import configure, job_dir, source_files
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -17,6 +17,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
+def source_state(spark: SparkSession, source_dir: str, name: str, buckets: int) -> str:
+    """Names the files of a table as they are now, and how many buckets they are loaded into."""
+    files = repr((buckets, source_files(spark, os.path.join(source_dir, f"{name}.parquet"))))
+    return hashlib.sha256(files.encode()).hexdigest()
+
+
 def output_root(spark: SparkSession, job: str, source_dir: str) -> str:
     """A stable folder for one job's output over one source folder.
 

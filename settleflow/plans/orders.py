@@ -7,7 +7,6 @@ its keyed tables under the session's shared folder.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,7 @@ from pyspark.sql import functions as F
 
 from settleflow.operators import keyed
 from settleflow.operators.sharding import shard_profile, with_shard
-from settleflow.plans.common import default_buckets, output_root, read_table, table_name
-from settleflow.session import source_files
+from settleflow.plans.common import default_buckets, output_root, read_table, source_state, table_name
 from settleflow.sinks.keyed_table import KeyedTable
 
 # Columns the order jobs return, in order.
@@ -61,14 +59,18 @@ def load_keyed_orders(spark: SparkSession, job: str, source_dir: str, which: str
     return keyed.load(read_table(spark, source_dir, which), table)
 
 
-def stored_orders(spark: SparkSession, source_dir: str, which: str) -> DataFrame:
+def stored_table(spark: SparkSession, source_dir: str, which: str) -> KeyedTable:
     """The stored keyed table of the feed ``which``, loaded only if the feed's files have changed."""
     table = order_table(spark, "orders", source_dir, which)
-    files = repr((table.buckets, source_files(spark, os.path.join(source_dir, f"{which}.parquet"))))
-    source = hashlib.sha256(files.encode()).hexdigest()
-    if table.source(spark) == source:
-        return table.open(spark)
-    return keyed.load(read_table(spark, source_dir, which), table, source=source)
+    source = source_state(spark, source_dir, which, table.buckets)
+    if table.source(spark) != source:
+        keyed.load(read_table(spark, source_dir, which), table, source=source)
+    return table
+
+
+def stored_orders(spark: SparkSession, source_dir: str, which: str) -> DataFrame:
+    """The rows of :func:`stored_table`."""
+    return stored_table(spark, source_dir, which).open(spark)
 
 
 # -- keyed loads ---------------------------------------------------------------
@@ -82,14 +84,14 @@ def order_keyed_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply today's orders to the archive: each key ends with today's newest version."""
     table = order_table(spark, "order_upsert", source_dir, "orders")
-    keyed.load(read_table(spark, source_dir, "stk_old_order"), table)
+    table.start_from(spark, stored_table(spark, source_dir, "stk_old_order"))
     return keyed.upsert(read_table(spark, source_dir, "stk_order"), table).select(*ORDER_COLUMNS)
 
 
 def keyed_table_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append today's orders to the archive without touching keys it holds."""
     table = order_table(spark, "keyed_table_append", source_dir, "orders")
-    keyed.load(read_table(spark, source_dir, "stk_old_order"), table)
+    table.start_from(spark, stored_table(spark, source_dir, "stk_old_order"))
     return keyed.append_new_keys(read_table(spark, source_dir, "stk_order"), table).select(*ORDER_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settleflow.operators import keyed
 from settleflow.operators.pairs import as_pairs, flatten_pairs, matching_pairs
 from settleflow.operators.sharding import integer_key, mod_sharded
-from settleflow.plans.common import default_buckets, output_root, read_table, table_name
+from settleflow.plans.common import default_buckets, output_root, read_table, source_state, table_name
 from settleflow.sinks.keyed_table import KeyedTable
 
 PAIR_KEY = ["id", "name"]
@@ -65,8 +65,16 @@ def kv_object_query(spark: SparkSession, source_dir: str, low: int = 9, high: in
 
 
 def key_lookup(spark: SparkSession, source_dir: str, value: str = "7") -> DataFrame:
-    """The person whose id equals ``value`` exactly as text."""
-    return read_table(spark, source_dir, "person").where(F.col("id") == value).select("name", "id", "address")
+    """The person whose id equals ``value`` exactly as text.
+
+    Persons are stored by id once for each state of their table; a lookup then
+    reads the files of one bucket.
+    """
+    table = person_table(spark, "persons", source_dir, ("id",), "id")
+    source = source_state(spark, source_dir, "person", table.buckets)
+    if table.source(spark) != source:
+        table.replace(keyed.placed(read_table(spark, source_dir, "person"), table), source)
+    return table.lookup(spark, value).select("name", "id", "address")
 
 
 def sql_mod_sharded(spark: SparkSession, source_dir: str, shards: int = 36) -> DataFrame:

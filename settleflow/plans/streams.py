@@ -6,14 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settleflow.operators import keyed
-from settleflow.plans.common import default_buckets, output_root, read_table, table_name
+from settleflow.plans.common import output_root, read_table
 from settleflow.plans.orders import ORDER_COLUMNS
 from settleflow.plans.statements import STATEMENT_BATCH, STATEMENT_COLUMNS, STATEMENT_FIELDS, STATEMENT_PREFIX
-from settleflow.sinks.keyed_table import KeyedTable
 from settleflow.streaming.dbf_ingest import run_ingest
 from settleflow.streaming.landings import stream_root
-from settleflow.streaming.order_state import publish_state, run_order_state
+from settleflow.streaming.order_state import run_order_state
 from settleflow.streaming.turnover import run_turnover
 
 
@@ -22,15 +20,7 @@ def order_state_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     source = os.path.join(source_dir, "stk_order.parquet")
     root = stream_root(spark, output_root(spark, "order_state_stream", source_dir), source)
     schema = read_table(spark, source_dir, "stk_order").schema
-    state = run_order_state(spark, source, schema, os.path.join(root, "stream"))
-    table = KeyedTable(
-        name=table_name("order_state_stream", source_dir, "state"),
-        root=os.path.join(root, "state"),
-        key=keyed.ORDER_KEY,
-        placement=keyed.ORDER_PLACEMENT,
-        buckets=default_buckets(spark),
-    )
-    return publish_state(state, table).select(*ORDER_COLUMNS)
+    return run_order_state(spark, source, schema, os.path.join(root, "stream")).select(*ORDER_COLUMNS)
 
 
 def security_turnover_stream(spark: SparkSession, source_dir: str) -> DataFrame:
