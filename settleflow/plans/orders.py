@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settleflow.operators import keyed
-from settleflow.operators.sharding import shard_profile, with_shard
+from settleflow.operators.running import running
+from settleflow.operators.sharding import overloaded_values, shard_profile, with_shard
 from settleflow.plans.common import default_buckets, output_root, read_table, source_state, table_name
 from settleflow.sinks.keyed_table import KeyedTable
 
@@ -216,6 +217,24 @@ def cogroup(spark: SparkSession, source_dir: str) -> DataFrame:
     return cogroup_accounts(keyed_orders(spark, source_dir), read_table(spark, source_dir, "sett_record"))
 
 
+def account_lines(orders: DataFrame, settlements: DataFrame) -> DataFrame:
+    """The orders and settlement records of each account as numbered lines.
+
+    Returns account, side (``order`` or ``settlement``), position, order_sn and
+    sett_rec_sn; the serial of the other side is NULL.  Lines of a side follow their
+    serials and are numbered from 1.  An account of any size is spread over tasks.
+    """
+    left = orders.select(F.col("trdacct").alias("account"), F.lit("order").alias("side"), "order_sn", F.lit(None).cast("string").alias("sett_rec_sn"))
+    right = settlements.select("zqzh", F.lit("settlement"), F.lit(None).cast("long"), "rec_sn").distinct()
+    lines = running(left.unionAll(right), ["account", "side"], ["order_sn", "sett_rec_sn"])
+    return lines.select("account", "side", "position", "order_sn", "sett_rec_sn")
+
+
+def account_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every securities account's keyed orders and settlement records, one numbered line each."""
+    return account_lines(keyed_orders(spark, source_dir), read_table(spark, source_dir, "sett_record"))
+
+
 # -- filters, limits, derived columns -----------------------------------------
 
 
@@ -266,6 +285,11 @@ def partition_profile(spark: SparkSession, source_dir: str, shards: int = 36) ->
     return shard_profile(keyed_orders(spark, source_dir), F.col("order_sn"), shards)
 
 
+def placement_skew(spark: SparkSession, source_dir: str, shards: int = 36) -> DataFrame:
+    """Values of every column of the order feed that would overload one of ``shards`` shards."""
+    return overloaded_values(read_table(spark, source_dir, "stk_order"), shards)
+
+
 # -- result SQL ----------------------------------------------------------------
 # Each statement states what a job returns, over views named after the source
 # tables (stk_order, stk_old_order, sett_record).  Tests run them in DuckDB.
@@ -326,6 +350,13 @@ COGROUP_SQL = (
     " FROM l FULL OUTER JOIN r ON l.account = r.account"
 )
 
+ACCOUNT_LINES_SQL = (
+    f"{_WITH} SELECT trdacct AS account, 'order' AS side, row_number() OVER (PARTITION BY trdacct ORDER BY order_sn) AS position,"
+    " order_sn, NULL AS sett_rec_sn FROM k"
+    " UNION ALL SELECT zqzh, 'settlement', row_number() OVER (PARTITION BY zqzh ORDER BY rec_sn), NULL, rec_sn"
+    " FROM (SELECT DISTINCT zqzh, rec_sn FROM sett_record)"
+)
+
 FIRST_ROWS_SQL = f"{_WITH}SELECT {_COLS} FROM k ORDER BY subsys_sn, trd_date, order_sn LIMIT 20"
 
 SQUARE_ROOT_SQL = (

@@ -23,6 +23,7 @@ CASES = [
     (o.join_query_results, o.QUERY_RESULTS_JOIN_SQL),
     (o.join_self_non_key, o.BASKET_SELF_JOIN_SQL),
     (o.cogroup, o.COGROUP_SQL),
+    (o.account_activity, o.ACCOUNT_LINES_SQL),
     (o.limit_rows, o.FIRST_ROWS_SQL),
     (o.derive_and_filter, o.SQUARE_ROOT_SQL),
     (o.filter_range, o.ODD_LOTS_SQL),
@@ -151,3 +152,30 @@ def test_shard_local_counts_add_up(spark, sf):
     profile = o.partition_profile(spark, sf).collect()
     assert [r.shard for r in sorted(profile)] == list(range(36))
     assert sum(r.rows for r in profile) == profile[0].total_rows == sum(whole.values())
+
+
+def test_overloaded_values_are_found_within_the_error(spark, sf):
+    from collections import Counter
+
+    raw = o.read_table(spark, sf, "stk_order")
+    got = o.placement_skew(spark, sf).collect()
+    rows = raw.collect()
+    wanted = [f.name for f in raw.schema if f.dataType.simpleString() in ("string", "int", "bigint")]
+    assert len(wanted) == 58
+    found = {(r.column_name, r.value): r.row_count for r in got}
+    assert len(found) == len(got) and {r.total_rows for r in got} == {len(rows)}
+    for name in wanted:
+        counts = Counter(None if r[name] is None else str(r[name]) for r in rows)
+        for value, n in counts.items():
+            if n > len(rows) / 36:
+                assert abs(found.pop((name, value)) - n) <= len(rows) / 1000
+    assert not found
+    assert ("stk_code", o.HOT_SECURITY) in {(r.column_name, r.value) for r in got}
+
+
+def test_overloaded_values_of_many_distinct_ones(spark):
+    # A hundred times more values than a sketch tracks, over many tasks.
+    df = spark.range(400_000, numPartitions=50).selectExpr("if(id % 30 = 0, -1, id) AS k", "cast(if(id % 37 = 0, null, id) AS string) AS t", "id / 2 AS d")
+    got = {(r.column_name, r.value): r.row_count for r in o.overloaded_values(df, 36).collect()}
+    assert got.keys() == {("k", "-1")} and abs(got["k", "-1"] - 13_334) <= 400
+    assert o.overloaded_values(df.limit(0), 36).collect() == []
