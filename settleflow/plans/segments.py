@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from settleflow.operators.mapping import with_constants
 from settleflow.plans.common import output_root, read_table
+from settleflow.session import qualified
 from settleflow.sinks.dbf_writer import DbfColumn, write_dbf
 from settleflow.sources import dbf
 
@@ -77,5 +78,5 @@ def dbf_segment_totals(spark: SparkSession, source_dir: str, files: int | None =
     orders = read_table(spark, source_dir, "orders")
     written = stage_orders(orders, path, files or int(spark.conf.get("spark.sql.shuffle.partitions")))
     written.write.parquet(os.path.join(path, "_written"))
-    staged = dbf.scan(dbf.landed_files(spark, path), STAGED_FIELDS)
+    staged = dbf.scan_in_place(spark, qualified(spark, path), STAGED_FIELDS)
     return segment_totals(staged.rows, read_table(spark, source_dir, "customer"))

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from settleflow.operators.running import running
 from settleflow.session import configure
 from settleflow.sources import dbf_layout as layout
 
@@ -204,6 +205,14 @@ def _fault(header: layout.Header | None, size: int, fields: Sequence[DbfField] |
     return f"missing field {lacking[0]}" if lacking else None
 
 
+def _places(header: layout.Header, widths: list[int], fields: Sequence[DbfField]) -> list[list]:
+    """Start, width and type of each wanted field in the records of a file; start 0 where it lacks the field."""
+    starts = np.cumsum([1, *widths]).tolist()
+    places = {n.lower(): p for n, *p in reversed(list(zip(header.names, starts, widths, header.types, strict=False)))}
+    wanted = [places.get(f.source_key, (0, 0, "")) for f in fields]
+    return [list(c) for c in zip(*wanted, strict=True)] or [[], [], []]
+
+
 CHUNKS = "chunk int, first bigint, live_before bigint, record_length int, starts array<int>, widths array<int>, kinds array<string>, records binary"
 
 
@@ -215,10 +224,7 @@ def _chunks(files: DataFrame, carried: Sequence[str], fields: Sequence[DbfField]
         widths = header.real_widths(overrides) if header else []
         if _fault(header, len(content), fields, widths) or not header.record_length:
             return
-        starts = np.cumsum([1, *widths]).tolist()
-        places = {n.lower(): p for n, *p in reversed(list(zip(header.names, starts, widths, header.types, strict=False)))}
-        wanted = [places.get(f.source_key, (0, 0, "")) for f in fields or ()]
-        at = [list(c) for c in zip(*wanted, strict=True)] or [[], [], []]
+        at = _places(header, widths, fields or ())
         found = layout.records(content, header.header_length, header.records, header.record_length)
         per = max(1, chunk_bytes // header.record_length)
         live = 0
@@ -231,7 +237,13 @@ def _chunks(files: DataFrame, carried: Sequence[str], fields: Sequence[DbfField]
     return _per_file(files, carried, CHUNKS, cut)
 
 
-def _decoder(carried: Sequence[str], fields: Sequence[DbfField], schema: T.StructType, include_deleted: bool):
+def _decoder(
+    carried: Sequence[str],
+    fields: Sequence[DbfField],
+    schema: T.StructType,
+    include_deleted: bool,
+    content_of: Callable[[pa.RecordBatch, int], pa.Buffer] = lambda batch, i: batch["records"][i].as_buffer(),
+):
     """An Arrow function from chunks to records: carried columns, position, deleted, record_no and raw fields."""
     columns = [(i, name[:2], ARROW[schema[name].dataType]) for i in range(len(fields)) for name in (f"_t{i}", f"_n{i}", f"_a{i}") if name in schema.names]
 
@@ -250,8 +262,8 @@ def _decoder(carried: Sequence[str], fields: Sequence[DbfField], schema: T.Struc
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = batch.select(list(carried))
-            for i, row in enumerate(batch.drop_columns([*carried, "records"]).to_pylist()):
-                content = batch["records"][i].as_buffer()
+            for i, row in enumerate(batch.select(["first", "live_before", "record_length", "starts", "widths", "kinds"]).to_pylist()):
+                content = content_of(batch, i)
                 width = row["record_length"]
                 found = layout.records(content, 0, len(content) // width, width)
                 deleted = found[:, 0] == layout.DELETED
@@ -344,6 +356,19 @@ def scan(
     return DbfScan(records.select(*first, "path", *file_columns, "record_no", *(_decoded(f, i, encoding) for i, f in enumerate(fields))), rejected)
 
 
+def _raw_schema(chunks: DataFrame, carried: Sequence[str], fields: Sequence[DbfField]) -> T.StructType:
+    """Columns of raw records: what is carried, position, deleted, record_no, and up to three for each field."""
+    schema = T.StructType([chunks.schema[c] for c in carried])
+    schema = schema.add("position", T.LongType()).add("deleted", T.BooleanType()).add("record_no", T.LongType())
+    for i, field in enumerate(fields):
+        schema = schema.add(f"_t{i}", T.BinaryType())
+        if _binary_type(field.dtype):
+            schema = schema.add(f"_n{i}", _binary_type(field.dtype))
+        if field.default is not None:
+            schema = schema.add(f"_a{i}", T.BooleanType())
+    return schema
+
+
 def _records(
     files: DataFrame,
     fields: Sequence[DbfField] | None,
@@ -367,18 +392,75 @@ def _records(
         # An inner join, as an optimiser would move the repartition behind a semi-join and shuffle whole files by path first.
         spread = spread.join(latest.repartition(parts, *keys).hint("shuffle_hash"), keys)
 
-    schema = T.StructType([spread.schema[c] for c in carried])
-    schema = schema.add("position", T.LongType()).add("deleted", T.BooleanType()).add("record_no", T.LongType())
-    for i, field in enumerate(fields or ()):
-        schema = schema.add(f"_t{i}", T.BinaryType())
-        if _binary_type(field.dtype):
-            schema = schema.add(f"_n{i}", _binary_type(field.dtype))
-        if field.default is not None:
-            schema = schema.add(f"_a{i}", T.BooleanType())
+    schema = _raw_schema(spread, carried, fields or ())
     needed = [*carried, *(f.name for f in T.StructType.fromDDL(CHUNKS) if f.name != "chunk")]
     return spread.select(*needed).mapInArrow(_decoder(carried, fields or (), schema, include_deleted), schema)
 
 
+RANGES = "reason string, chunk int, first bigint, offset bigint, record_length int, n_records int, starts array<int>, widths array<int>, kinds array<string>"
+
+
+def scan_in_place(
+    spark: SparkSession, path: str, fields: Sequence[DbfField], *, glob: str = "*.dbf", encoding: str = "GBK", chunk_bytes: int = DEFAULT_CHUNK_BYTES
+) -> DbfScan:
+    """Decode the DBF files under ``path`` where they lie, without reading any of them whole.
+
+    For stores that :func:`dbf_layout.open_file` reaches from every executor.
+    Files may be larger than the 2 GB that fit a row, and only record ranges move
+    between tasks: each task reads the bytes of its own ranges, once to count live
+    records and once to decode them.  Rows are the same as those of :func:`scan`.
+    """
+    configure(spark)
+    fields, made = list(fields), T.StructType.fromDDL(RANGES)
+
+    def ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (name, size) in enumerate(zip(batch["path"].to_pylist(), batch["length"].to_pylist(), strict=True)):
+                with layout.open_file(name) as file:
+                    header = layout.read_header(file.read_buffer(layout.LONGEST_HEADER))
+                widths = header.widths if header else []
+                reason = _fault(header, size, fields, widths)
+                if reason:
+                    rows = [(reason, *[None] * 8)]
+                else:
+                    per, at = max(1, chunk_bytes // header.record_length), _places(header, widths, fields)
+                    start = lambda first: header.header_length + first * header.record_length
+                    rows = [
+                        (None, chunk, first, start(first), header.record_length, min(per, header.records - first), *at)
+                        for chunk, first in enumerate(range(0, header.records, per))
+                    ]
+                if rows:
+                    columns = [pa.array(c, ARROW[f.dataType]) for c, f in zip(zip(*rows, strict=True), made, strict=True)]
+                    known = batch.select(["path", "modification_time"]).take(pa.array([i] * len(rows)))
+                    yield pa.RecordBatch.from_arrays([*known.columns, *columns], names=[*known.schema.names, *made.names])
+
+    def live(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = batch["record_length"].to_pylist()
+            flags = [layout.records(b := _range(batch, i), 0, len(b) // w, w)[:, 0] for i, w in enumerate(widths)]
+            yield batch.append_column("live", pa.array([np.count_nonzero(f != layout.DELETED) for f in flags], pa.int64()))
+
+    files = landed_files(spark, path, glob).select("path", "modification_time", "length")
+    kept = T.StructType([files.schema["path"], files.schema["modification_time"]])
+    found = files.mapInArrow(ranges, T.StructType([*kept, *made]))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks = found.where("reason IS NULL").drop("reason").repartition(parts, "path", "chunk")
+    counted = chunks.mapInArrow(live, T.StructType([*chunks.schema, T.StructField("live", T.LongType())]))
+    numbered = running(counted, ["path"], ["chunk"], {"live_through": F.col("live")}).withColumn("live_before", F.col("live_through") - F.col("live"))
+    carried = ["path"]
+    schema = _raw_schema(numbered, carried, fields)
+    records = numbered.repartition(parts, "path", "chunk").mapInArrow(_decoder(carried, fields, schema, False, _range), schema)
+    rows = records.select("path", "record_no", *(_decoded(f, i, encoding) for i, f in enumerate(fields)))
+    return DbfScan(rows, found.where("reason IS NOT NULL").select("path", "modification_time", "reason"))
+
+
+def _range(batch: pa.RecordBatch, i: int) -> pa.Buffer:
+    """The bytes of the ``i``-th record range of a batch, read from its file."""
+    with layout.open_file(batch["path"][i].as_py()) as file:
+        file.seek(batch["offset"][i].as_py())
+        return file.read_buffer(batch["n_records"][i].as_py() * batch["record_length"][i].as_py())
+
+
 def record_numbers(files: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES, slices: int | None = None) -> DataFrame:
     """``path``, ``position`` and ``record_no`` of every live record of every file.
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 
 DELETED = 0x2A  # '*', the first byte of a deleted record
 TERMINATOR = 0x0D  # ends the field descriptors
@@ -35,6 +36,14 @@ class Header:
         return [overrides.get(n.lower(), w) for n, w in zip(self.names, self.widths, strict=True)]
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any offset, on local or shared disks or in a store that Arrow supports."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + path[5:].lstrip("/"))
+    store, name = fs.FileSystem.from_uri(path)
+    return store.open_input_file(name)
+
+
 def read_header(content: pa.Buffer) -> Header | None:
     """The header of a file, or None if the file is too short to state it."""
     head = content.slice(0, min(len(content), LONGEST_HEADER)).to_pybytes()

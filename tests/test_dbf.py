@@ -143,6 +143,44 @@ def test_record_numbers_match_a_running_count(spark, flags, chunk_records, slice
     assert got == want
 
 
+def test_in_place_scan_equals_scan_of_whole_files(spark, tmp_path):
+    # Made-up files; cut.dbf is deliberately cut short to look damaged.
+    recs = [rjb_record(i) for i in range(500)]
+    deleted = {i for i in range(500) if i % 7 == 0 or 100 < i < 160}
+    contents = {
+        "large.dbf": dbf_bytes.build(RJB_FIELDS, recs, deleted=deleted, padding=263),
+        "small one.dbf": dbf_bytes.build(RJB_FIELDS[:3], [r[:3] for r in recs[:4]], eof=False),
+        "empty.dbf": dbf_bytes.build(RJB_FIELDS, []),
+        "cut.dbf": dbf_bytes.build(RJB_FIELDS, recs, truncate=5),
+        "none.dbf": b"",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    fields = [dbf.DbfField("item_le000", T.StringType()), dbf.DbfField("incomepay", T.DecimalType(19, 2), default=decimal.Decimal(7))]
+    whole = dbf.scan(dbf.landed_files(spark, str(tmp_path)), fields)
+    for chunk_bytes in (147 * 9, 1 << 20):
+        found = dbf.scan_in_place(spark, str(tmp_path), fields, chunk_bytes=chunk_bytes)
+        assert sorted(found.rows.collect()) == sorted(whole.rows.collect())
+        assert sorted(found.rejected.collect()) == sorted(whole.rejected.collect())
+    assert found.rows.count() == 500 - len(deleted) + 4
+
+
+def test_in_place_scan_reads_files_beyond_2_gb(spark, tmp_path):
+    # A sparse file: its records are zero bytes but for one near the end.
+    fields = [("A", "C", 254, 0)] * 250 + [("KEY", "C", 10, 0)]
+    width = 1 + 250 * 254 + 10
+    count = (1 << 31) // width + 50
+    head = dbf_bytes.build([(f"{n}{i}", *f) for i, (n, *f) in enumerate(fields[:-1])] + fields[-1:], [], eof=False, declared=count)
+    with open(tmp_path / "huge.dbf", "wb") as f:
+        f.write(head)
+        f.seek(len(head) + (count - 1) * width)
+        f.write(b" " * (width - 10) + b"last".ljust(10))
+    rows = dbf.scan_in_place(spark, str(tmp_path), [dbf.DbfField("key", T.StringType())], chunk_bytes=64 << 20).rows
+    got = rows.where("key = 'last'").select("record_no", F.spark_partition_id().alias("task")).collect()
+    assert [r.record_no for r in got] == [count]
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 # -- the landed test table, against the plain decoder ------------------------------
 
 
