@@ -1,23 +1,21 @@
 """Daily turnover of every security, kept up to date from the order feed as a stream.
 
 An order arrives in several versions, late and in any order.  The state store
-keeps what the newest version of each order has added to the totals.  When a newer
-one arrives, the stream takes that back and adds what the new version says, also if
-it names another day or security.  Each micro-batch adds these changes to the
-totals of the batch before and commits the result once, so a restart repeats
-nothing and no run reads more than the last totals.
+keeps the few versions of each order, each with the time of the micro-batch that
+brought it.  So a micro-batch knows the newest version before and after it: it takes
+back what the older one had added and adds what the newer one says, also if that
+names another security.  These changes go into the totals of the batch before, and
+the result is committed once.  A restart repeats nothing, and no run reads more than
+the last totals.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from settleflow.operators import keyed
 from settleflow.session import configure
@@ -27,16 +25,14 @@ from settleflow.streaming.landings import BATCH_BYTES, read_landings
 GROUP = ["trd_date", "stk_code"]
 FIGURES = ["n_orders", "buy_qty", "sell_qty", "turnover"]
 TOTALS = "trd_date int, stk_code string, n_orders bigint, buy_qty bigint, sell_qty bigint, turnover bigint"
-# What the state store keeps of an order: the rank of its newest version, and what that added.
-NEWEST = f"updated string, rec_sn bigint, {TOTALS}"
 
 
-def feed_versions(orders: DataFrame) -> DataFrame:
-    """Order rows with what each would add to the totals of its day and security."""
+def order_versions(stream: DataFrame) -> DataFrame:
+    """The newest version of each order before and after the micro-batch that changed it."""
     traded = lambda side: F.when(F.col("trd_id") == side, F.col("matched_qty")).otherwise(F.lit(0).cast("long"))
-    return orders.select(
-        *keyed.ORDER_KEY,
-        F.col("update_time").cast("string").alias("updated"),  # sorts like the time, in any time zone
+    # Compared field by field, so the newest version is the greatest; a missing time comes first.
+    version = F.struct(
+        "update_time",
         "rec_sn",
         "stk_code",
         F.lit(1).cast("long").alias("n_orders"),
@@ -44,27 +40,23 @@ def feed_versions(orders: DataFrame) -> DataFrame:
         traded("0S").alias("sell_qty"),
         F.col("matched_amt").alias("turnover"),
     )
-
-
-def _follow_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes that new versions of one order make; versions without a time rank first."""
-    names = [c.split()[0] for c in NEWEST.split(", ")]
-    held = tuple(state.get) if state.exists else None
-    rank = lambda version: (version[0] or "", version[1])
-    newest = held
-    for batch in batches:
-        rows = [tuple(None if pd.isna(v) else v for v in r) for r in batch[names].astype(object).itertuples(index=False)]
-        newest = max([*rows, *([newest] if newest else [])], key=rank)
-    if newest != held:
-        state.update(newest)
-        taken_back = [(*held[2:4], *(-v for v in held[4:]))] if held else []
-        yield pd.DataFrame([*taken_back, newest[2:]], columns=names[2:])
+    # The current time is that of the micro-batch, also when the batch is run again.
+    arrivals = stream.select(*keyed.ORDER_KEY, F.struct(F.current_timestamp().alias("arrived"), version.alias("version")).alias("arrival"))
+    known = arrivals.groupBy(*keyed.ORDER_KEY).agg(F.collect_set("arrival").alias("known"))
+    now = known.withColumn("now", F.current_timestamp())
+    return now.select(
+        "trd_date",
+        F.expr("array_max(filter(known, a -> a.arrived <> now).version)").alias("before"),
+        F.expr("array_max(known.version)").alias("after"),
+    )
 
 
 def turnover_changes(versions: DataFrame) -> DataFrame:
-    """A stream of amounts to add to the totals, from the stream of :func:`feed_versions`."""
-    orders = versions.groupBy(*keyed.ORDER_KEY)
-    return orders.applyInPandasWithState(_follow_order, TOTALS, NEWEST, "append", GroupStateTimeout.NoTimeout)
+    """Amounts to add to the totals of each day and security."""
+    entry = lambda v, sign: F.struct(F.col(f"{v}.stk_code").alias("stk_code"), *((F.col(f"{v}.{c}") * sign).alias(c) for c in FIGURES))
+    changed = versions.where("NOT before <=> after")
+    both = changed.select("trd_date", F.inline(F.array(entry("before", -1), entry("after", 1))))
+    return both.where("n_orders IS NOT NULL")  # a new order takes nothing back
 
 
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -85,14 +77,14 @@ def run_turnover(spark: SparkSession, source: str, schema: T.StructType, root: s
     configure(spark)
     out = os.path.join(root, "totals")
 
-    def commit(changes: DataFrame, epoch: int) -> None:
-        session = changes.sparkSession
-        both = current_totals(session, out).unionByName(changes).groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in FIGURES))
+    def commit(versions: DataFrame, epoch: int) -> None:
+        session = versions.sparkSession
+        both = current_totals(session, out).unionByName(turnover_changes(versions)).groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in FIGURES))
         write_epoch(session, out, epoch, {"totals": both.where("n_orders <> 0")})
 
-    changes = turnover_changes(feed_versions(read_landings(spark, source, schema, bytes_per_batch)))
     query = (
-        changes.writeStream.outputMode("append")
+        order_versions(read_landings(spark, source, schema, bytes_per_batch))
+        .writeStream.outputMode("update")
         .foreachBatch(commit)
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
