@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from settleflow.operators import keyed
+from settleflow.operators.running import running
 from settleflow.plans.common import fresh_output, read_table, written
 from settleflow.sources import dbf
 
@@ -97,3 +98,52 @@ def trade_file_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     damaged = written(scanned.rejected, os.path.join(out, "quarantine"))
     sound = files.select("path", "modification_time").join(damaged, ["path", "modification_time"], "left_anti")
     return written(corrections(scanned.rows, sound), os.path.join(out, "bookings"))
+
+
+def _clock(day: str, time: str) -> str:
+    """SQL for the moment of a time HHmmssSSS on a day yyyyMMdd, both integers; NULL if there is none."""
+    seconds = f"cast({time} % 100000 AS decimal(16, 6)) / 1000"
+    moment = f"try_make_timestamp_ntz({day} div 10000, {day} div 100 % 100, {day} % 100, {time} div 10000000, {time} div 100000 % 100, {seconds})"
+    return f"IF({time} >= 0 AND {time} % 100000 < 60000, {moment}, NULL)"
+
+
+def market_during(orders: DataFrame, trades: DataFrame) -> DataFrame:
+    """What the whole market traded in each order's security while the order was filled.
+
+    ``orders`` is in keyed form; an order is filled from order_time to match_time.
+    ``trades`` has security, traded_at, qty and amt.  Trades and the two ends of each
+    window are lined up by time, and running totals along the line give each window
+    as the difference of its ends.  So no order meets its trades one by one, and a
+    security of any size is spread over tasks.
+    """
+    key = [*keyed.ORDER_KEY, "stk_code", "trd_id", "matched_qty", "matched_amt"]
+    orders = orders.withColumn("filled_at", F.expr(_clock("trd_date", "match_time")))
+    whole = F.col("filled_at") >= F.col("order_time")
+    ends = F.array(*(F.struct(F.col(c).alias("at"), F.lit(rank).alias("rank")) for c, rank in (("order_time", 0), ("filled_at", 2))))
+    windows = orders.where(whole).select(F.rtrim("stk_code").alias("security"), F.struct(*keyed.ORDER_KEY).alias("owner"), F.inline(ends))
+    none = F.lit(None)
+    line = windows.select("security", "at", "rank", "owner", none.cast("long").alias("qty"), none.cast("decimal(19,4)").alias("amt")).unionAll(
+        trades.where("traded_at IS NOT NULL").select("security", "traded_at", F.lit(1), none.cast(windows.schema["owner"].dataType), "qty", "amt")
+    )
+    traded = (F.col("rank") == 1).cast("long")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0).cast(line.schema[c].dataType))
+    sums = running(line, ["security"], ["at", "rank"], {"n_trades": traded, "market_qty": zero("qty"), "market_amt": zero("amt")})
+    sign = F.when(F.col("rank") == 2, 1).otherwise(-1)
+    kinds = {"n_trades": "bigint", "market_qty": "bigint", "market_amt": "decimal(29,4)"}
+    found = sums.where("rank <> 1").groupBy(*(F.col(f"owner.{c}").alias(c) for c in keyed.ORDER_KEY)).agg(*(F.sum(F.col(c) * sign).cast(kind).alias(c) for c, kind in kinds.items()))
+    rows = orders.select(*key).join(found, list(keyed.ORDER_KEY), "left")
+    rows = rows.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast(kind) for c, kind in kinds.items()})
+    own, market = F.expr("matched_amt / 100D / matched_qty"), F.expr("cast(market_amt AS double) / market_qty")
+    ratio = F.when(F.expr("market_amt > 0 AND market_qty > 0"), own / market)
+    return rows.select(*keyed.ORDER_KEY, "stk_code", "trd_id", *kinds, ratio.alias("price_ratio"))
+
+
+def execution_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare each order's average price with the market while it was filled; damaged trade files are written apart."""
+    wanted = [f for f in TRADE_FIELDS if f.name in ("zqdm", "cjsl", "cjje", "cjsj")]
+    scanned = dbf.scan(read_table(spark, source_dir, "trade_file"), wanted)
+    written(scanned.rejected, os.path.join(fresh_output(spark, "execution_quality", source_dir), "quarantine"))
+    trades = scanned.rows.select(F.col("zqdm").alias("security"), F.col("cjsj").alias("traded_at"), F.col("cjsl").cast("long").alias("qty"), F.col("cjje").alias("amt"))
+    columns = [*keyed.ORDER_KEY, "update_time", "rec_sn", "order_time", "match_time", "stk_code", "trd_id", "matched_qty", "matched_amt"]
+    orders = keyed.keyed_form(read_table(spark, source_dir, "stk_order").select(*columns)).where("matched_qty > 0")
+    return market_during(orders, trades)

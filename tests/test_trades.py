@@ -114,3 +114,39 @@ def test_file_bytes_are_read_and_shuffled_once(spark, sf):
         assert plan.count("content:binary") == 1
         assert plan.count("hashpartitioning(path") == 3  # chunks, the latest copies, and their numbers
         assert "Exchange hashpartitioning(path#" in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_execution_quality_matches_a_search_of_all_trades(spark, scale):
+    market = defaultdict(list)
+    for landed in copies(scale).values():
+        for v in landed[-1][1] or []:
+            if v["cjsj"]:
+                market[v["zqdm"]].append((v["cjsj"], v["cjsl"], v["cjje"]))
+    orders = duckdb.sql(f"""
+        SELECT subsys_sn, trd_date, order_sn, stk_code, trd_id, order_time, match_time, matched_qty, matched_amt
+        FROM read_parquet('{folder(scale)}/stk_order.parquet')
+        QUALIFY row_number() OVER (PARTITION BY subsys_sn, trd_date, order_sn ORDER BY update_time DESC NULLS LAST, rec_sn DESC) = 1""").fetchall()
+    want = {}
+    for *key, security, side, start, end, quantity, cents in orders:
+        if quantity <= 0:
+            continue
+        try:
+            end = datetime.datetime.strptime(f"{key[1]} {end:09d}000", "%Y%m%d %H%M%S%f")
+        except (ValueError, TypeError):
+            end = datetime.datetime.min
+        met = [t for t in market[security.rstrip(" ")] if start <= t[0] <= end]
+        shares, amount = sum(t[1] for t in met), sum((t[2] for t in met), Decimal(0))
+        ratio = pytest.approx(cents / 100 / quantity / (float(amount) / shares)) if shares > 0 and amount > 0 else None
+        want[tuple(key)] = (security, side, len(met), shares, amount, ratio)
+    rows = trades.execution_quality(spark, folder(scale)).collect()
+    assert len(rows) == len(want) and any(r.n_trades > 1 for r in rows)
+    for r in rows:
+        assert tuple(r)[3:] == want[tuple(r)[:3]]
+
+
+def test_clock(spark):
+    times = [93000123, 0, 235959999, 240000000, 93060000, 96000000, -1, None]
+    rows = spark.createDataFrame([(20180702, t) for t in times] + [(20180231, 1)], "d int, t int").selectExpr(trades._clock("d", "t")).collect()
+    day = datetime.datetime(2018, 7, 2)
+    assert [r[0] for r in rows] == [day.replace(hour=9, minute=30, microsecond=123000), day, day.replace(hour=23, minute=59, second=59, microsecond=999000), *[None] * 6]
