@@ -16,6 +16,7 @@ from settleflow.operators import keyed
 from settleflow.operators.running import running
 from settleflow.operators.sharding import overloaded_values, shard_profile, with_shard
 from settleflow.plans.common import default_buckets, output_root, read_table, source_state, table_name
+from settleflow.sinks.clustered import clustered_once
 from settleflow.sinks.keyed_table import KeyedTable
 
 # Columns the order jobs return, in order.
@@ -250,9 +251,17 @@ def derive_and_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.where(F.col("root") < 100).select("subsys_sn", "trd_date", "order_sn", "order_qty", "root")
 
 
+def clustered_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All rows of the order feed, stored along quantity, date and amount once for each state of the feed."""
+    files = default_buckets(spark)
+    source = source_state(spark, source_dir, "stk_order", files)
+    root = os.path.join(output_root(spark, "orders", source_dir), "clustered")
+    return clustered_once(read_table(spark, source_dir, "stk_order"), ["order_qty", "trd_date", "order_amt"], root, source, files)
+
+
 def filter_range(spark: SparkSession, source_dir: str, low: int = 9, high: int = 100) -> DataFrame:
     """Odd-lot order records: quantity strictly between ``low`` and ``high``."""
-    raw = read_table(spark, source_dir, "stk_order")
+    raw = clustered_feed(spark, source_dir)
     return raw.where((F.col("order_qty") > low) & (F.col("order_qty") < high)).select(*ORDER_COLUMNS)
 
 
