@@ -259,9 +259,23 @@ def clustered_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustered_once(read_table(spark, source_dir, "stk_order"), ["order_qty", "trd_date", "order_amt"], root, source, files)
 
 
+def order_range_search(
+    spark: SparkSession, source_dir: str, quantity=(1000, 5000), days=(20180801, 20180831), cents=(1_000_000, 10_000_000)
+) -> DataFrame:
+    """Order records within ranges of quantity, trade date and amount, both ends included.
+
+    For repeated searches: the first one after a change of the feed stores the
+    clustered copy, and each reads only the files that its ranges touch.
+    """
+    rows = clustered_feed(spark, source_dir)
+    for column, (low, high) in (("order_qty", quantity), ("trd_date", days), ("order_amt", cents)):
+        rows = rows.where(F.col(column).between(low, high))
+    return rows.select(*ORDER_COLUMNS)
+
+
 def filter_range(spark: SparkSession, source_dir: str, low: int = 9, high: int = 100) -> DataFrame:
     """Odd-lot order records: quantity strictly between ``low`` and ``high``."""
-    raw = clustered_feed(spark, source_dir)
+    raw = read_table(spark, source_dir, "stk_order")
     return raw.where((F.col("order_qty") > low) & (F.col("order_qty") < high)).select(*ORDER_COLUMNS)
 
 
@@ -375,6 +389,11 @@ SQUARE_ROOT_SQL = (
 
 ODD_LOTS_SQL = f"SELECT {_COLS} FROM stk_order WHERE order_qty > 9 AND order_qty < 100"
 
+RANGE_SEARCH_SQL = (
+    f"SELECT {_COLS} FROM stk_order WHERE order_qty BETWEEN 1000 AND 5000"
+    " AND trd_date BETWEEN 20180801 AND 20180831 AND order_amt BETWEEN 1000000 AND 10000000"
+)
+
 ROW_COUNT_SQL = "SELECT count(*) AS n_rows, count(*) FILTER (WHERE stk_code = 'X00001') AS n_hot FROM stk_order"
 
 SHARD_LOCAL_TOTALS_SQL = (

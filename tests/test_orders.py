@@ -27,6 +27,7 @@ CASES = [
     (o.limit_rows, o.FIRST_ROWS_SQL),
     (o.derive_and_filter, o.SQUARE_ROOT_SQL),
     (o.filter_range, o.ODD_LOTS_SQL),
+    (o.order_range_search, o.RANGE_SEARCH_SQL),
     (o.row_count, o.ROW_COUNT_SQL),
     (o.sql_per_partition, o.SHARD_LOCAL_TOTALS_SQL),
     (o.partition_profile, o.SHARD_PROFILE_SQL),
