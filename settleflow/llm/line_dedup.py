@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settleflow.llm import rarity
-from settleflow.llm.storage import PACKED, packed, prepared, shuffle_parts, stored, unpacked
+from settleflow.llm.storage import PACKED, packed, passing_tables, prepared, shuffle_parts, stored, unpacked
 from settleflow.llm.words import WordHasher, mixed
 
 PERCENT = 75
@@ -28,7 +28,7 @@ POSTING = np.dtype(
 )
 WORD_BITS = np.uint64(44)  # of a word's hash; the rest of a number holds its line in a batch
 WORD_MASK = np.uint64((1 << 44) - 1)
-PAIRS_PER_POSTING = 4  # that a task lists in full; beyond, it lists the earliest match of each line
+LINES_AT_ONCE = 1 << 20  # that fit in the rest of a number
 WANTED_BITS = 24
 
 
@@ -42,16 +42,17 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int
     as they are.  Rows that share a doc_id count as one document.
     """
     removed = repeated_lines(docs, percent, min_words)
-    lists = removed.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list("line").alias("_removed"))
-    rows = docs.join(lists, F.col("doc_id") == F.col("_of"), "left")
-    lines = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.array_join(F.transform(left, lambda i: F.get(F.col("_lines"), i)), "\n")
-    rows = rows.withColumn("_lines", F.when(F.col("_removed").isNotNull(), lines))
-    rows = rows.withColumn("text", F.when(F.col("_removed").isNotNull(), text).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_removed").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return rows.select(docs.columns)
+    lists = removed.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("line").alias("removed"))
+    # The columns of docs travel as one, so that their names meet no others.
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    rows = rows.join(lists, F.col("row.doc_id") == F.col("of"), "left")
+    lines = F.when(F.col("removed").isNotNull(), F.split("row.text", "\n", -1))
+    rows = rows.select("row", "removed", lines.alias("lines"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
+    text = F.array_join(F.transform(left, lambda i: F.get(F.col("lines"), i)), "\n")
+    rows = rows.select("row", F.when(F.col("removed").isNotNull(), text).alias("cut"))
+    new = {"text": F.coalesce("cut", "row.text"), "n_chars": F.coalesce(F.length("cut").cast("long"), F.col("row")["n_chars"])}
+    return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
@@ -59,26 +60,29 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     spark = prepared(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = rows.where("doc_id is not null and text is not null")
-    scanned = stored(rows.mapInArrow(_scan(min_words), "doc_id long, line int, set long, slice int, counts binary"), "lines")
-    lines = scanned.where("slice is null").select("doc_id", "line", "set")
-    counts = rarity.summed(scanned.where("slice is not null").select("slice", "counts"))
-    postings = rows.mapInArrow(_index(spark, counts, percent, min_words), PACKED).repartition(shuffle_parts(spark), "bucket")
-
-    # Where very many lines are alike, each is first compared with the earliest one that it may match.
-    found = postings.mapInArrow(_candidates(percent, None), CANDIDATE).distinct()
-    matched = stored(_verified(rows, found, percent), "matched")
-    later = matched.where("same").select("doc_id", "line").distinct()
-    # Lines that match none of these are compared with all that they may match.
-    open_lines = matched.where("not same and more").select("doc_id", "line").join(later, ["doc_id", "line"], "left_anti")
-    if not open_lines.isEmpty():
-        wanted = spark.sparkContext.broadcast(_bits(open_lines))
-        rest = postings.mapInArrow(_candidates(percent, wanted), CANDIDATE).distinct()
-        rest = stored(_verified(rows, rest, percent), "matched")
-        later = later.unionAll(rest.where("same").select("doc_id", "line")).distinct()
-
-    first = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = lines.join(first, "set").where("struct(doc_id, line) <> first").select("doc_id", "line")
-    return copies.unionAll(later).distinct()
+    with passing_tables(spark):
+        scanned = stored(rows.mapInArrow(_scan(min_words), "doc_id long, line int, set long, slice int, counts binary"), "lines")
+        lines = scanned.where("slice is null").select("doc_id", "line", "set")
+        counts = rarity.summed(scanned.where("slice is not null").select("slice", "counts"))
+        postings = rows.mapInArrow(_index(spark, counts, percent, min_words), PACKED).repartition(shuffle_parts(spark), "bucket")
+
+        # Each line is first compared with the earliest one that it may match, so alike lines make one pair each.
+        found = postings.mapInArrow(_earliest_candidates(percent), CANDIDATE).groupBy("doc_id", "line")
+        other = F.struct("other_doc", "other_line")
+        found = found.agg(F.min(other).alias("other"), (F.max("more") | (F.min(other) != F.max(other))).alias("more"))
+        matched = _verified(rows, found.select("doc_id", "line", "other.*", "more"), percent)
+        later = matched.where("same").select("doc_id", "line")
+        # Lines that do not match it are compared with all that they may match.
+        open_lines = matched.where("not same and more").select("doc_id", "line")
+        if not open_lines.isEmpty():
+            wanted = spark.sparkContext.broadcast(_bits(open_lines))
+            rest = postings.mapInArrow(_all_candidates(percent, wanted), CANDIDATE).distinct()
+            rest = _verified(rows, rest.join(open_lines, ["doc_id", "line"], "left_semi"), percent)
+            later = later.unionAll(rest.where("same").select("doc_id", "line"))
+
+        first = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+        copies = lines.join(first, "set").where("struct(doc_id, line) <> first").select("doc_id", "line")
+        return stored(copies.unionAll(later).distinct(), "repeated", keep=True)
 
 
 CANDIDATE = "doc_id long, line int, other_doc long, other_line int, more boolean"
@@ -96,16 +100,20 @@ class WordSets:
     """The distinct words of many lines, laid end to end."""
 
     def __init__(self, hasher: WordHasher, texts: pa.Array, least: int):
-        found = list(hasher.texts(texts))
-        owner = np.repeat(np.arange(len(found), dtype=np.uint64), [len(f) for f in found])
-        words = np.concatenate(found) if found else np.zeros(0, np.uint64)
-        keys = np.sort((owner << WORD_BITS) | (words & WORD_MASK))
-        keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
-        owner = (keys >> WORD_BITS).astype(np.int64)
-        sizes = np.bincount(owner, minlength=len(found))
-        keep = sizes >= least
-        self.lines, self.sizes = np.flatnonzero(keep), sizes[keep]
-        self.words = keys[keep[owner]] & WORD_MASK if len(keys) else keys
+        lines, sizes, words = [], [], []
+        for first in range(0, len(texts), LINES_AT_ONCE):
+            found = list(hasher.texts(texts.slice(first, LINES_AT_ONCE)))
+            owner = np.repeat(np.arange(len(found), dtype=np.uint64), [len(f) for f in found])
+            keys = np.sort((owner << WORD_BITS) | (np.concatenate(found) & WORD_MASK))
+            keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+            owner = (keys >> WORD_BITS).astype(np.int64)
+            count = np.bincount(owner, minlength=len(found))
+            keep = count >= least
+            lines.append(first + np.flatnonzero(keep))
+            sizes.append(count[keep])
+            words.append(keys[keep[owner]] & WORD_MASK)
+        self.lines, self.sizes = (np.concatenate([np.zeros(0, np.int64), *a]) for a in (lines, sizes))
+        self.words = np.concatenate([np.zeros(0, np.uint64), *words])
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def cells(self) -> np.ndarray:
@@ -224,88 +232,101 @@ def _bits(lines: DataFrame) -> np.ndarray:
     return np.unpackbits(table.reshape(-1)).astype(bool)
 
 
-def _candidates(percent: int, wanted):
-    """The earlier lines that each line may match.
+def _ranks(rows: np.ndarray) -> np.ndarray:
+    """Place of each posting's line among all lines of the task."""
+    order = np.lexsort((rows["line"], rows["doc"]))
+    moved = (np.diff(rows["doc"][order]) != 0) | (np.diff(rows["line"][order].astype(np.int64)) != 0)
+    rank = np.zeros(len(rows), np.int64)
+    rank[order[1:]] = np.cumsum(moved)
+    return rank
+
+
+def _meeting(rows: np.ndarray, rank: np.ndarray, percent: int):
+    """Pairs of postings whose lines may match, as (those of the later lines, those of the earlier ones)."""
+    by_key = np.lexsort((rank, rows["size"], rows["key"]))
+    rows, rank = rows[by_key], rank[by_key]
+    size = rows["size"].astype(np.int64)
+    left, gap = np.arange(len(rows)), 1
+    while len(left := left[left + gap < len(rows)]):
+        right = left + gap
+        # Sizes grow along a key, so a line that has become too small for its partner is done.
+        left = left[(rows["key"][left] == rows["key"][right]) & (size[left] * 100 >= size[right] * percent)]
+        right = left + gap
+        least = -(-(size[left] + size[right]) * percent // (100 + percent))
+        place = np.minimum(size[left] - rows["place"][left], size[right] - rows["place"][right])
+        apart = np.bitwise_count(rows["low"][left] ^ rows["low"][right]).astype(np.int64)
+        apart += np.bitwise_count(rows["high"][left] ^ rows["high"][right])
+        earlier = np.minimum(rows["place"][left], rows["place"][right])
+        fits = (earlier + place >= least) & (apart <= size[left] + size[right] - 2 * least) & (rank[left] != rank[right])
+        x, y = left[fits], right[fits]
+        yield by_key[np.where(rank[x] < rank[y], y, x)], by_key[np.where(rank[x] < rank[y], x, y)]
+        gap += 1
+
+
+def _pair_rows(later: np.ndarray, earlier: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
+    columns = [later["doc"], later["line"].astype(np.int32), earlier["doc"], earlier["line"].astype(np.int32), more]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "line", "other_doc", "other_line", "more"])
+
+
+def _earliest_candidates(percent: int):
+    """The earliest line that each line may match, and whether there are more."""
 
-    If a task finds too many pairs, it lists the earliest match of each line and
-    sets ``more`` where there are others; ``wanted`` lines are listed in full.
-    """
+    def candidates(batches):
+        rows = unpacked(batches, POSTING)
+        rank = _ranks(rows)
+        lowest, highest = np.full(len(rows), len(rows)), np.full(len(rows), -1)  # by rank
+        for later, earlier in _meeting(rows, rank, percent):
+            np.minimum.at(lowest, rank[later], rank[earlier])
+            np.maximum.at(highest, rank[later], rank[earlier])
+        at = np.zeros(len(rows), np.int64)
+        at[rank] = np.arange(len(rows))
+        has = np.flatnonzero(highest >= 0)
+        yield _pair_rows(rows[at[has]], rows[at[lowest[has]]], lowest[has] != highest[has])
+
+    return candidates
+
+
+def _all_candidates(percent: int, wanted):
+    """All earlier lines that the ``wanted`` lines may match."""
 
     def candidates(batches):
         rows = unpacked(batches, POSTING)
-        names = ["doc_id", "line", "other_doc", "other_line", "more"]
-        order = np.lexsort((rows["line"], rows["doc"]))
-        moved = (np.diff(rows["doc"][order]) != 0) | (np.diff(rows["line"][order].astype(np.int64)) != 0)
-        rank = np.zeros(len(rows), np.int64)  # the same for rows of one line
-        rank[order[1:]] = np.cumsum(moved)
-        by_key = np.lexsort((rank, rows["size"], rows["key"]))
-        rows, rank = rows[by_key], rank[by_key]
-        best, times = np.full(len(rows), len(rows)), np.zeros(len(rows), np.int64)
-        chosen = wanted.value[_line_hash(rows["doc"], rows["line"])] if wanted else None
-        left, gap = np.arange(len(rows)), 1
-        size, found, total = rows["size"].astype(np.int64), [], 0
-        while len(left := left[left + gap < len(rows)]):
-            right = left + gap
-            # Sizes grow along a key, so a line that has become too small for its partner is done.
-            left = left[(rows["key"][left] == rows["key"][right]) & (size[left] * 100 >= size[right] * percent)]
-            right = left + gap
-            least = -(-(size[left] + size[right]) * percent // (100 + percent))
-            place = np.minimum(size[left] - rows["place"][left], size[right] - rows["place"][right])
-            apart = np.bitwise_count(rows["low"][left] ^ rows["low"][right]).astype(np.int64)
-            apart += np.bitwise_count(rows["high"][left] ^ rows["high"][right])
-            earlier = np.minimum(rows["place"][left], rows["place"][right])
-            fits = (earlier + place >= least) & (apart <= size[left] + size[right] - 2 * least) & (rank[left] != rank[right])
-            x, y = left[fits], right[fits]
-            first, second = np.where(rank[x] < rank[y], x, y), np.where(rank[x] < rank[y], y, x)
-            keep = chosen[second] if wanted else slice(None)
-            total += len(second[keep])
-            if wanted or total <= PAIRS_PER_POSTING * len(rows):
-                found.append(np.stack([second[keep], first[keep]]))
-            else:
-                found = []
-            if not wanted:
-                np.minimum.at(best, second, rank[first])
-                np.add.at(times, second, 1)
-            gap += 1
-        if wanted or total <= PAIRS_PER_POSTING * len(rows):
-            pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-            second, first, more = rows[pairs[0]], rows[pairs[1]], np.zeros(pairs.shape[1], bool)
-        else:
-            has = np.flatnonzero(times)
-            at = np.empty(len(rows), np.int64)
-            at[rank] = np.arange(len(rows))
-            second, first, more = rows[has], rows[at[best[has]]], times[has] > 1
-        columns = [second["doc"], second["line"].astype(np.int32), first["doc"], first["line"].astype(np.int32), more]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+        chosen = wanted.value[_line_hash(rows["doc"], rows["line"])]
+        for later, earlier in _meeting(rows, _ranks(rows), percent):
+            keep = chosen[later]
+            if keep.any():
+                yield _pair_rows(rows[later[keep]], rows[earlier[keep]], np.zeros(keep.sum(), bool))
 
     return candidates
 
 
 def _verified(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Whether the lines of each pair match: (doc_id, line, more, same)."""
-    pairs = stored(pairs, "candidates")
-    ends = pairs.select("doc_id", "line").unionAll(pairs.select("other_doc", "other_line")).distinct()
-    wanted = rows.sparkSession.sparkContext.broadcast(_bits(ends))
+    with passing_tables(rows.sparkSession):
+        pairs = stored(pairs, "candidates")
+        ends = pairs.select("doc_id", "line").unionAll(pairs.select("other_doc", "other_line")).distinct()
+        wanted = rows.sparkSession.sparkContext.broadcast(_bits(ends))
 
-    def pick(batches):
-        for batch in batches:
-            docs, places, texts = _lines(batch)
-            own = np.flatnonzero(wanted.value[_line_hash(docs, places)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[own]), pa.array(places[own], pa.int32()), texts.take(pa.array(own)).cast(pa.string())], ["doc_id", "line", "words"]
-            )
+        def pick(batches):
+            for batch in batches:
+                docs, places, texts = _lines(batch)
+                own = np.flatnonzero(wanted.value[_line_hash(docs, places)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs[own]), pa.array(places[own], pa.int32()), texts.take(pa.array(own)).cast(pa.string())], ["doc_id", "line", "words"]
+                )
 
-    def verify(batches):
-        for batch in batches:
-            same = []
-            for x, y in zip(WordHasher().texts(batch["words"]), WordHasher().texts(batch["others"]), strict=True):
-                x, y = np.unique(x), np.unique(y)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                same.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "line", "more")), pa.array(same, pa.bool_())], ["doc_id", "line", "more", "same"])
-
-    lines = rows.mapInArrow(pick, "doc_id long, line int, words string").join(ends, ["doc_id", "line"]).dropDuplicates(["doc_id", "line"])
-    lines = stored(lines, "wanted")
-    others = lines.withColumnsRenamed({"doc_id": "other_doc", "line": "other_line", "words": "others"})
-    met = pairs.join(lines, ["doc_id", "line"]).join(others, ["other_doc", "other_line"])
-    return met.select("doc_id", "line", "more", "words", "others").mapInArrow(verify, "doc_id long, line int, more boolean, same boolean")
+        def verify(batches):
+            for batch in batches:
+                same = []
+                for x, y in zip(WordHasher().texts(batch["words"]), WordHasher().texts(batch["others"]), strict=True):
+                    x, y = np.unique(x), np.unique(y)
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    same.append(100 * both >= percent * (len(x) + len(y) - both))
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "line", "more")), pa.array(same, pa.bool_())], ["doc_id", "line", "more", "same"])
+
+        lines = rows.mapInArrow(pick, "doc_id long, line int, words string").join(ends, ["doc_id", "line"]).dropDuplicates(["doc_id", "line"])
+        lines = stored(lines, "wanted")
+        others = lines.withColumnsRenamed({"doc_id": "other_doc", "line": "other_line", "words": "others"})
+        met = pairs.join(lines, ["doc_id", "line"]).join(others, ["other_doc", "other_line"])
+        met = met.select("doc_id", "line", "more", "words", "others")
+        return stored(met.mapInArrow(verify, "doc_id long, line int, more boolean, same boolean"), "matched", keep=True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ from settleflow.session import configure, job_dir
 # Texts can be long, so Arrow batches are kept small.
 ROWS_PER_BATCH = 1000
 
+_passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())  # tables of each open block
+
 
 def prepared(spark: SparkSession) -> SparkSession:
     """Apply the session settings that the corpus operators need."""
@@ -22,17 +26,40 @@ def prepared(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` as a new table in the shared folder and return it as read from there.
 
     This cuts the lineage: what follows survives lost executors without
     repeating the work before it.  Each call writes to a folder of its own.
+    Inside a block of ``passing_tables``, the table goes at the end of the block;
+    with ``keep``, at the end of the block around it, if there is one.
     """
     path = f"{job_dir(df.sparkSession, 'corpus')}/{name}-{uuid.uuid4().hex}"
+    blocks = _passing.get()[: -1 if keep else None]
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside the block once the block ends.
+
+    Nothing that reads them may be used afterwards, so the block's result must
+    be stored with ``keep``.
+    """
+    made: list[str] = []
+    outer = _passing.set((*_passing.get(), made))
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for table in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_parts(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 from settleflow.llm import line_dedup
+from settleflow.session import job_dir
 
 SCHEMA = "doc_id long, text string, line string, n_chars long"
 
@@ -44,18 +46,14 @@ def rows():
     return out + [(-5, "A B c d e f\n\n a  b C d e f \nshort one\nshort one"), (1000, ""), (1001, "\n\n")]
 
 
-@pytest.mark.parametrize("listed", [line_dedup.PAIRS_PER_POSTING, 0])
-def test_equals_comparison_with_all_earlier_lines(spark, rows, monkeypatch, listed):
-    monkeypatch.setattr(line_dedup, "PAIRS_PER_POSTING", listed)
-    docs = spark.createDataFrame([(*r, "clash", -1) for r in rows], SCHEMA)
+def test_equals_comparison_with_all_earlier_lines(spark, rows):
+    docs = spark.createDataFrame([(*r, "clash", -1, "a", "b", "c") for r in rows], SCHEMA + ", removed string, _lines string, of string")
     got = line_dedup.drop_repeated_lines(docs)
     assert got.columns == docs.columns
     assert sorted((r["doc_id"], r["text"]) for r in got.collect()) == brute_force(rows)
 
 
-@pytest.mark.parametrize("listed", [line_dedup.PAIRS_PER_POSTING, 0])
-def test_order_of_rows_and_files_does_not_matter(spark, rows, monkeypatch, tmp_path, listed):
-    monkeypatch.setattr(line_dedup, "PAIRS_PER_POSTING", listed)
+def test_order_of_rows_and_files_does_not_matter(spark, rows, tmp_path):
     a, b = "a b c d e f g h", "a b c d e f g x"
     rows = [*rows, (2005, a), (2010, b), (2030, b), (2040, "b c d e f g x y")]
     mixed = random.Random(5).sample(rows[:-4], len(rows) - 4) + [rows[-2], rows[-1], rows[-3], rows[-4]]
@@ -66,6 +64,27 @@ def test_order_of_rows_and_files_does_not_matter(spark, rows, monkeypatch, tmp_p
     assert sorted((r["doc_id"], r["text"]) for r in got.collect()) == brute_force(rows)
 
 
+def test_line_that_matches_a_later_candidate_only(spark):
+    # The last line shares rare words with the first, but matches only the second.
+    texts = ["a b c d e f g h x1 x2 x3", "a b c d e f g h", "a b c d e f g h y1 y2"]
+    docs = spark.createDataFrame([(i, t, "", -1) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted((r["doc_id"], r["text"]) for r in line_dedup.drop_repeated_lines(docs).collect()) == brute_force(enumerate(texts))
+
+
+def test_more_lines_than_one_slice_of_a_batch_holds(spark):
+    count = line_dedup.LINES_AT_ONCE + 3
+    a, b = "one two three four five six", "red green blue black white grey"
+    docs = spark.createDataFrame([(1, f"{a}\n{b}\n" + "x\n" * count, "", -1), (2, f"{b}\n{a}\nlast", "", -1)], SCHEMA)
+    assert line_dedup.drop_repeated_lines(docs).where("doc_id = 2").first()["text"] == "last"
+
+
+def test_only_the_result_stays_on_disk(spark, rows):
+    folder = Path(job_dir(spark, "corpus"))
+    before = set(folder.glob("*"))
+    line_dedup.repeated_lines(spark.createDataFrame([(*r, "", -1) for r in rows], SCHEMA)).collect()
+    assert [p.name.split("-")[0] for p in set(folder.glob("*")) - before] == ["repeated"]
+
+
 def test_nulls_repeated_rows_and_no_rows(spark):
     rows = [(None, "a b c d e f", "", 1), (1, None, "", None), (2, "a b c d e f", "", 11), (2, "a b c d e f", "", 11)]
     docs = spark.createDataFrame(rows, SCHEMA)
