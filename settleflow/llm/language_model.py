@@ -10,16 +10,20 @@ For a word w after h, the probability is
 and a text's probability is the mean of that model's and of the single-word
 model's, so a text of unseen pairs scores about as the latter.
 
-The filter grows with the corpus.  It is cut by the second word into parts, and
-texts are scored in as many passes as it takes to broadcast no more than
-``PASS_BYTES`` at a time (one part at least).  Since each word's term needs one
-part only, passes add up to the same score.  The counts of the first words, of
+The filter grows with the corpus.  It is cut by the second word into parts, the
+more the longer the texts are, and texts are scored in as many passes as it takes
+to broadcast no more than ``PASS_BYTES`` at a time.  Since each word's term needs
+one part only, passes add up to the same score.  The counts of the first words, of
 which every counted word is one, are in a filter of their own.  If that exceeds
-``PASS_BYTES`` too, passes before the others look them up part by part.
+``PASS_BYTES`` too, passes before the others look them up part by part.  Within a
+pass, tables go out in pieces of about ``PIECE_BYTES``, so Spark's driver never
+holds more than one of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,7 +34,8 @@ from settleflow.llm.words import WordHasher, mixed
 
 WEIGHT = 0.3
 PASS_BYTES = 256 << 20
-GROUPS = 16  # parts of the filter, by the second word's first four bits
+PIECE_BYTES = 32 << 20
+TEXT_BYTES = 32 << 20  # for each part of the filter, of which there are a power of two and 16 at least
 BITS_PER_ENTRY = 10
 PROBES = 4
 END = np.uint64(0x5851F42D4C957F2D)  # the token that ends a text, and stands before its first word
@@ -38,7 +43,6 @@ STEPS = np.unique(np.floor(2 ** (np.arange(0, 124) / 2)).astype(np.int64))
 
 COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
 TABLE = "pair boolean, bucket int, n long, total long, keys binary, counts binary, contexts binary"
-GROUP_MASK = np.uint64((GROUPS - 1) << 60)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -53,40 +57,42 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = prepared(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col("text").cast("string").alias("text"))
+    training = rows.where("not held_out").select("text")
+    length = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(4, (length // TEXT_BYTES).bit_length())
     parts = shuffle_parts(spark)
-    buckets = GROUPS * parts
-    counts = rows.where("not held_out").select("text").mapInArrow(_count(buckets), "pair boolean, bucket int, records binary")
+    per_group = -(-16 * parts // 2**bits)
+    buckets = per_group << bits
+    counts = training.mapInArrow(_count(buckets, bits), "pair boolean, bucket int, records binary")
     tables = stored(counts.repartition(parts, "bucket", "pair").mapInArrow(_total(), TABLE), "ngrams")
     known = tables.where("not pair").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens, types = int(known[0]), int(known[1])
     size = F.length("keys") + F.coalesce(F.length("counts"), F.lit(0))
-    group = F.floor(F.col("bucket") / parts)
-    sizes = tables.groupBy(group.alias("g")).agg(F.sum(size), F.coalesce(F.sum(F.length("contexts")), F.lit(0))).collect()
-    passes, context_passes = (_passes({r["g"]: r[i] for r in sizes}) for i in (1, 2))
+    group = F.floor(F.col("bucket") / per_group)
+    found = tables.groupBy(group.alias("g")).agg(F.sum(size), F.coalesce(F.sum(F.length("contexts")), F.lit(0))).collect()
+    sizes, context_sizes = ([{r["g"]: r[i] for r in found}.get(g, 0) for g in range(2**bits)] for i in (1, 2))
+    passes, context_passes = _runs(sizes, range(2**bits), PASS_BYTES), _runs(context_sizes, range(2**bits), PASS_BYTES)
+
+    def shared(table: DataFrame, sizes: list[int], groups: list[int], made) -> list:
+        """What ``made`` makes of the tables of some parts, broadcast in pieces."""
+        pieces = _runs(sizes, groups, PIECE_BYTES)
+        return [spark.sparkContext.broadcast(made(table.where(group.between(p[0], p[-1])).collect())) for p in pieces]
 
     scored = rows.select("doc_id", "held_out", "text", F.lit(None).cast("binary").alias("after"), *(F.lit(0).cast(t).alias(c) for c, t in SUMS.items()))
     schema = "doc_id " + dict(rows.dtypes)["doc_id"] + ", held_out boolean, text string, after binary, " + ", ".join(f"{c} {t}" for c, t in SUMS.items())
+    first_words = tables.where("not pair").select("bucket", F.col("contexts").alias("keys"))
     for groups in context_passes:
-        first_words = tables.where(~F.col("pair") & group.isin(groups)).select("bucket", F.col("contexts").alias("keys"))
-        contexts = _filter(first_words.collect(), buckets)
+        contexts = shared(first_words, context_sizes, groups, lambda part: _filter(part, buckets))
         if len(context_passes) > 1:
-            scored = stored(scored.mapInArrow(_look_up(spark.sparkContext.broadcast(contexts)), schema), "contexts")
-            contexts = None
+            scored = stored(scored.mapInArrow(_look_up(contexts), schema), "contexts")
+            _destroy(contexts)
+            contexts = []
     for groups in passes:
-        if groups is not passes[0]:
+        model = shared(tables.drop("contexts"), sizes, groups, lambda part: _model(part, buckets))
+        scored = scored.mapInArrow(_score(model, contexts, (groups[0], groups[-1]), bits, tokens + types + 1), schema)
+        if groups is not passes[-1]:
             scored = stored(scored, "scores")
-        part = tables.where(group.isin(groups)).drop("contexts").collect()  # PASS_BYTES at most, or one part
-        words = sorted((r for r in part if not r["pair"]), key=lambda r: r["bucket"])
-        model = {
-            "keys": np.frombuffer(b"".join(r["keys"] for r in words), np.uint64),
-            "counts": np.frombuffer(b"".join(r["counts"] for r in words), np.int64),
-            "pairs": _filter([r for r in part if r["pair"]], buckets),
-            "contexts": contexts,
-            "groups": np.isin(np.arange(GROUPS), groups),
-            "total": tokens + types + 1,
-        }
-        del part, words
-        scored = scored.mapInArrow(_score(spark.sparkContext.broadcast(model)), schema)
+            _destroy(model)
     high, low = F.greatest("base_score", "pair_score"), F.least("base_score", "pair_score")
     return scored.select(
         "doc_id",
@@ -102,16 +108,31 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "pair_score": "double"}
 
 
-def _passes(sizes: dict[int, int]) -> list[list[int]]:
-    """All parts, in runs of at most ``PASS_BYTES`` or one part."""
-    passes, size = [[]], 0
-    for part in range(GROUPS):
-        size += sizes.get(part, 0)
-        if passes[-1] and size > PASS_BYTES:
-            passes.append([])
-            size = sizes.get(part, 0)
-        passes[-1].append(part)
-    return passes
+def _runs(sizes: list[int], parts: Iterable[int], most: int) -> list[list[int]]:
+    """Neighbouring parts in runs of at most ``most`` bytes; a larger part is alone."""
+    runs, size = [[]], 0
+    for part in parts:
+        size += sizes[part]
+        if runs[-1] and size > most:
+            runs.append([])
+            size = sizes[part]
+        runs[-1].append(part)
+    return runs
+
+
+def _destroy(broadcasts: list) -> None:
+    for each in broadcasts:
+        each.destroy()
+
+
+def _model(part: list, buckets: int) -> dict:
+    """Exact counts of words, and the filter of the pairs that they end."""
+    words = sorted((r for r in part if not r["pair"]), key=lambda r: r["bucket"])
+    return {
+        "keys": np.frombuffer(b"".join(r["keys"] for r in words), np.uint64),
+        "counts": np.frombuffer(b"".join(r["counts"] for r in words), np.int64),
+        "pairs": _filter([r for r in part if r["pair"]], buckets),
+    }
 
 
 def _tokens(hasher: WordHasher, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,8 +146,10 @@ def _tokens(hasher: WordHasher, column: pa.Array) -> tuple[np.ndarray, np.ndarra
     return tokens, before, ends
 
 
-def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return (tokens & GROUP_MASK) | (mixed(before * np.uint64(3) + tokens) >> np.uint64(4))
+def _pair_keys(before: np.ndarray, tokens: np.ndarray, bits: int) -> np.ndarray:
+    """Hash of each pair, whose first ``bits`` are those of the second word."""
+    rest = np.uint64(64 - bits)
+    return (tokens >> rest << rest) | (mixed(before * np.uint64(3) + tokens) >> np.uint64(bits))
 
 
 def _counts(keys: np.ndarray) -> np.ndarray:
@@ -136,7 +159,7 @@ def _counts(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _count(buckets: int):
+def _count(buckets: int, bits: int):
     """Words and pairs of a task, counted before they are shuffled."""
 
     def count(batches):
@@ -144,7 +167,7 @@ def _count(buckets: int):
 
         def dealt():
             tokens, before = (np.concatenate([w[i] for w in waiting]) for i in (0, 1))
-            for pair, keys in ((False, tokens), (True, _pair_keys(before, tokens))):
+            for pair, keys in ((False, tokens), (True, _pair_keys(before, tokens, bits))):
                 for batch in packed([_counts(keys)], "key", buckets):
                     yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(pair), batch.num_rows), *batch.columns], ["pair", "bucket", "records"])
 
@@ -212,8 +235,12 @@ def _filter(rows: list, buckets: int) -> dict:
     return {"bits": np.frombuffer(b"".join(r["keys"] for r in rows), np.uint8), "starts": starts, "sizes": sizes}
 
 
-def _steps(table: dict, keys: np.ndarray) -> np.ndarray:
-    """How many steps of each key the filter holds."""
+def _steps(tables: list[dict], keys: np.ndarray) -> np.ndarray:
+    """How many steps of each key the filter holds; a key's bucket is in one of its pieces at most."""
+    return sum((_steps_in(table, keys) for table in tables), np.zeros(len(keys), np.int64))
+
+
+def _steps_in(table: dict, keys: np.ndarray) -> np.ndarray:
     steps = np.zeros(len(keys), np.int64)
     buckets = np.uint64(len(table["sizes"]))
     owner = (((keys >> np.uint64(32)) * buckets) >> np.uint64(32)).astype(np.int64)
@@ -229,11 +256,11 @@ def _steps(table: dict, keys: np.ndarray) -> np.ndarray:
     return steps
 
 
-def _look_up(shared):
+def _look_up(shared: list):
     """Add the steps of the word before each token, a byte each, where the filter at hand holds it."""
 
     def look_up(batches):
-        contexts, hasher = shared.value, WordHasher()
+        contexts, hasher = [s.value for s in shared], WordHasher()
         for batch in batches:
             _, before, ends = _tokens(hasher, batch["text"])
             types, place = np.unique(before, return_inverse=True)
@@ -250,30 +277,33 @@ def _joined(column: pa.Array, count: int) -> np.ndarray:
     return found if len(found) else np.zeros(count, np.uint8)
 
 
-def _score(shared):
-    """Add the terms of the words whose part of the model is at hand."""
+def _score(shared: list, shared_contexts: list, groups: tuple[int, int], bits: int, all_tokens: int):
+    """Add the terms of the words whose part of the model, from the first of ``groups`` to the last, is at hand."""
 
     def score(batches):
-        model, hasher = shared.value, WordHasher()
+        model, contexts, hasher = [s.value for s in shared], [s.value for s in shared_contexts], WordHasher()
+        pairs_seen = [m["pairs"] for m in model]
         for batch in batches:
             tokens, before, ends = _tokens(hasher, batch["text"])
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            own = model["groups"][(tokens >> np.uint64(60)).astype(np.int64)]
+            group = (tokens >> np.uint64(64 - bits)).astype(np.int64)
+            own = (group >= groups[0]) & (group <= groups[1])
             types, place = np.unique(tokens, return_inverse=True)
             counts = np.zeros(len(types), np.int64)
-            if len(model["keys"]):
-                at = np.minimum(np.searchsorted(model["keys"], types), len(model["keys"]) - 1)
-                counts = np.where(model["keys"][at] == types, model["counts"][at], 0)
-            share = (counts + 1) / model["total"]
+            for part in model:
+                if len(part["keys"]):
+                    at = np.minimum(np.searchsorted(part["keys"], types), len(part["keys"]) - 1)
+                    counts += np.where(part["keys"][at] == types, part["counts"][at], 0)
+            share = (counts + 1) / all_tokens
             single = np.log10(share)[place]
             # A context's count is rounded up and a pair's down, so shares after a word add up to one at most.
-            if model["contexts"]:
-                after = _steps(model["contexts"], types)[np.searchsorted(types, before)]
+            if contexts:
+                after = _steps(contexts, types)[np.searchsorted(types, before)]
             else:
                 after = _joined(batch["after"], len(tokens)).astype(np.int64)
             fits = np.flatnonzero(own & (after > 0))
             pairs = np.zeros(len(tokens))
-            steps = _steps(model["pairs"], _pair_keys(before[fits], tokens[fits]))
+            steps = _steps(pairs_seen, _pair_keys(before[fits], tokens[fits], bits))
             seen = steps > 0
             pairs[fits[seen]] = STEPS[steps[seen] - 1] / (STEPS[np.minimum(after[fits[seen]], len(STEPS) - 1)] - 1)
             mixture = np.where(after > 0, np.log10(WEIGHT * np.minimum(pairs, 1) + (1 - WEIGHT) * share[place]), single)

@@ -63,6 +63,24 @@ def test_words_seen_once_are_contexts_in_any_number_of_passes(spark, monkeypatch
     assert found[0] == pytest.approx(found[1])
 
 
+def test_parts_and_pieces_of_the_model(spark, rows, monkeypatch):
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
+
+    def scores():
+        return {r["doc_id"]: r for r in lm.score_texts(docs, F.col("doc_id") >= 50).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(lm, "PIECE_BYTES", 1)
+    assert scores() == whole
+    monkeypatch.setattr(lm, "TEXT_BYTES", 100)
+    for doc, row in scores().items():  # other filters, so other chance hits in score
+        assert row[:5] == whole[doc][:5] and row["base_score"] == pytest.approx(whole[doc]["base_score"])
+
+
+def test_runs_of_parts_stay_below_a_size():
+    assert lm._runs([5, 5, 9, 20, 1], range(5), 10) == [[0, 1], [2], [3], [4]]
+
+
 def test_no_training_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "")], SCHEMA)
     row = lm.score_texts(docs, F.lit(True)).first()
