@@ -20,7 +20,8 @@ from settleflow.llm.storage import prepared, shuffle_parts
 CELLS = 32
 BLOCK_ROWS = 4096
 QUERY_ROWS = 16384  # queries that meet a block at a time
-LARGEST = 1 << 24  # of a component, so that 64-bit sums are exact
+WIDE = 1 << 24  # vectors with a larger component are in blocks of their own
+MOST = (1 << 63) - 1  # largest score that a result can hold
 
 BLOCK = "block long, size int, ids binary, vectors binary, cells binary, low binary, width binary"
 
@@ -30,14 +31,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both have an id (bigint) and a vector (array of bigint).  Returns query_id,
     rank (from 1), vec_id and score; equal scores rank by smaller id.  A row
-    with the query's own id is not its result.  Null ids, null vectors, null
-    components and components beyond 2**24 keep a row out.  Vectors are
+    with the query's own id is not its result.  Null ids, null vectors and
+    null components keep a row out.  Components may be of any size; a score
+    beyond 64 bits counts as the nearest number that fits.  Vectors are
     compared with those of the same length.  Repeated ids in ``queries`` count
     once; repeated rows of ``vectors`` each take a rank.
     """
     spark = prepared(vectors.sparkSession)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BLOCK_ROWS))
-    usable = f"id is not null and vector is not null and forall(vector, x -> x is not null and abs(x) <= {LARGEST})"
+    usable = "id is not null and vector is not null and forall(vector, x -> x is not null)"
     vectors, queries = vectors.select("id", "vector").where(usable), queries.select("id", "vector").where(usable)
     groups = -(-max(1, queries.count()) // QUERY_ROWS)
     copies = max(1, shuffle_parts(spark) // groups)
@@ -57,14 +59,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 def _blocks(rows: int):
     """Pack vectors of equal length into blocks with their grids."""
 
-    def pack(parts):
+    def pack(parts, kind):
         size = len(parts[0][1][0])
         ids = np.concatenate([p[0] for p in parts])
         values = np.concatenate([p[1] for p in parts])
         low = values.min(axis=0).astype(float) if size else np.zeros(0)
         width = np.maximum((values.max(axis=0) - low + 1) / CELLS, 1e-9) if size else np.zeros(0)
-        cells = np.minimum((values - low) / width, CELLS - 1).astype(np.uint8)
-        blobs = [pa.array([v.tobytes()], pa.binary()) for v in (ids, values.astype(np.int32), cells, low, width)]
+        cells = np.clip((values - low) / width, 0, CELLS - 1).astype(np.uint8)
+        blobs = [pa.array([v.tobytes()], pa.binary()) for v in (ids, values.astype(kind), cells, low, width)]
         head = [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([size], pa.int32())]
         return pa.RecordBatch.from_arrays([*head, *blobs], ["block", "size", "ids", "vectors", "cells", "low", "width"])
 
@@ -75,37 +77,56 @@ def _blocks(rows: int):
             lengths = column.value_lengths().to_numpy()
             flat, starts = column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)])
             for size in np.unique(lengths):
-                own = np.flatnonzero(lengths == size)
-                values = flat[starts[own][:, None] + np.arange(size)].astype(np.int64)
-                parts = waiting.setdefault(int(size), [])
-                parts.append((ids[own], values))
-                if sum(len(p[0]) for p in parts) >= rows:
-                    yield pack(waiting.pop(int(size)))
-        for parts in waiting.values():
-            yield pack(parts)
+                same = np.flatnonzero(lengths == size)
+                values = flat[starts[same][:, None] + np.arange(size)].astype(np.int64)
+                wide = ((values > WIDE) | (values < -WIDE)).any(axis=1)
+                for kind, own in ((np.int32, ~wide), (np.int64, wide)):
+                    if not own.any():
+                        continue
+                    parts = waiting.setdefault((int(size), kind), [])
+                    parts.append((ids[same[own]], values[own]))
+                    if sum(len(p[0]) for p in parts) >= rows:
+                        yield pack(waiting.pop((int(size), kind)), kind)
+        for (_, kind), parts in waiting.items():
+            yield pack(parts, kind)
 
     return blocks
 
 
+def _vectors(data: bytes, count: int, size: int) -> np.ndarray:
+    """The vectors of a block, which has 8 bytes for each component if some are wide, and 4 otherwise."""
+    kind = np.int64 if len(data) > 4 * count * size else np.int32
+    return np.frombuffer(data, kind).reshape(count, size).astype(np.int64)
+
+
+def _products(vectors: np.ndarray, query: np.ndarray, exact: bool) -> np.ndarray:
+    """Inner products; ``exact`` says that no sum can leave 64 bits."""
+    if exact:
+        return vectors @ query
+    return np.array([max(-MOST - 1, min(MOST, sum(map(int.__mul__, v, query.tolist())))) for v in vectors.tolist()], np.int64)
+
+
 def _search(k: int):
     def best(scores, ids, limit):
-        order = np.lexsort((ids, -scores))[:limit]
+        order = np.lexsort((ids, ~scores))[:limit]
         return scores[order], ids[order]
 
     def search(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, asked = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
-                vectors = np.frombuffer(row["vectors"], np.int32).reshape(len(ids), row["size"]).astype(np.int64)
-                queries = np.frombuffer(row["queries"], np.int32).reshape(len(asked), row["size"]).astype(np.int64)
+                vectors, queries = _vectors(row["vectors"], len(ids), row["size"]), _vectors(row["queries"], len(asked), row["size"])
+                reach = np.abs(vectors.astype(float)).max(axis=0, initial=0)
                 low, width = np.frombuffer(row["low"]), np.frombuffer(row["width"])
                 middles = low + (np.frombuffer(row["cells"], np.uint8).reshape(vectors.shape) + 0.5) * width
                 for start in range(0, len(asked), 512):
                     part = queries[start : start + 512]
-                    middle = part @ middles.T
-                    slack = np.abs(part) @ width / 2 + 1e-6 * np.abs(middle).max(initial=1)
+                    middle = np.clip(part @ middles.T, -(2.0**63), 2.0**63)  # as scores are
+                    size = np.abs(part.astype(float))
+                    largest = size @ reach
+                    slack = size @ width / 2 + 1e-6 + 1e-12 * largest  # half a cell, and rounding
                     answers = []
-                    for query, name, about, off in zip(part, asked[start : start + 512], middle, slack, strict=True):
+                    for query, name, about, off, most in zip(part, asked[start : start + 512], middle, slack, largest, strict=True):
                         others = np.flatnonzero(ids != name)
                         if len(others) > k:
                             kth = np.partition(about[others], -k)[-k] - off
@@ -116,7 +137,8 @@ def _search(k: int):
                             if len(scores) == k and about[others[at]] + off < scores[-1]:
                                 break
                             read = others[at : at + 64]
-                            scores, names = best(np.concatenate([scores, vectors[read] @ query]), np.concatenate([names, ids[read]]), k)
+                            new = _products(vectors[read], query, most < MOST / 2)
+                            scores, names = best(np.concatenate([scores, new]), np.concatenate([names, ids[read]]), k)
                         answers.append((np.full(len(names), name), names, scores))
                     columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*answers, strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])

@@ -30,6 +30,18 @@ def test_equals_full_comparison(spark, monkeypatch, rows_per_block):
     assert got == want
 
 
+def test_components_of_any_size(spark):
+    top = 2**63 - 1
+    vectors = [[1, 1], [70_000, 1], [1 << 25, 3], [-(1 << 62), 1], [-top - 1, 1], [1 << 61, 5], [2, top], [-3, 2]] + [[i % 7, i % 5] for i in range(200)]
+    frame = spark.createDataFrame([(i, v, "") for i, v in enumerate(vectors)], SCHEMA)
+    got = {}
+    for r in vector_search.nearest(frame, frame.where("id < 8"), 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    for q in range(8):
+        scores = [(max(-top - 1, min(top, sum(a * b for a, b in zip(vectors[q], v, strict=True)))), i) for i, v in enumerate(vectors) if i != q]
+        assert got[q] == [(i, s) for s, i in sorted(scores, key=lambda x: (-x[0], x[1]))[:5]]
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vector_search.nearest(empty, empty, 5).collect() == []
