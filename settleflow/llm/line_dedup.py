@@ -29,6 +29,8 @@ POSTING = np.dtype(
 WORD_BITS = np.uint64(44)  # of a word's hash; the rest of a number holds its line in a batch
 WORD_MASK = np.uint64((1 << 44) - 1)
 LINES_AT_ONCE = 1 << 20  # that fit in the rest of a number
+MORE_CANDIDATES = 8  # times as many earlier lines are tried in each round
+PAIRS_AT_ONCE = 4_000_000  # that a task holds before it leaves out those beyond the earliest
 WANTED_BITS = 24
 
 
@@ -67,18 +69,15 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
         postings = rows.mapInArrow(_index(spark, counts, percent, min_words), PACKED).repartition(shuffle_parts(spark), "bucket")
 
         # Each line is first compared with the earliest one that it may match, so alike lines make one pair each.
-        found = postings.mapInArrow(_earliest_candidates(percent), CANDIDATE).groupBy("doc_id", "line")
-        other = F.struct("other_doc", "other_line")
-        found = found.agg(F.min(other).alias("other"), (F.max("more") | (F.min(other) != F.max(other))).alias("more"))
-        matched = _verified(rows, found.select("doc_id", "line", "other.*", "more"), percent)
-        later = matched.where("same").select("doc_id", "line")
-        # Lines that do not match it are compared with all that they may match.
-        open_lines = matched.where("not same and more").select("doc_id", "line")
-        if not open_lines.isEmpty():
-            wanted = spark.sparkContext.broadcast(_bits(open_lines))
-            rest = postings.mapInArrow(_all_candidates(percent, wanted), CANDIDATE).distinct()
-            rest = _verified(rows, rest.join(open_lines, ["doc_id", "line"], "left_semi"), percent)
-            later = later.unionAll(rest.where("same").select("doc_id", "line"))
+        # Those that do not match it go on to the earliest few, then to more, until no candidates are left.
+        later, open_lines, limit = None, None, 1
+        while limit == 1 or not open_lines.isEmpty():
+            wanted = None if open_lines is None else spark.sparkContext.broadcast(_bits(open_lines))
+            matched = _verified(rows, _earliest_pairs(postings, open_lines, wanted, percent, limit), percent)
+            same = matched.where("same").select("doc_id", "line").distinct()
+            later = same if later is None else later.unionAll(same)
+            open_lines = matched.where("more").select("doc_id", "line").distinct().join(same, ["doc_id", "line"], "left_anti")
+            limit *= MORE_CANDIDATES
 
         first = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
         copies = lines.join(first, "set").where("struct(doc_id, line) <> first").select("doc_id", "line")
@@ -88,6 +87,16 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
 CANDIDATE = "doc_id long, line int, other_doc long, other_line int, more boolean"
 
 
+def _earliest_pairs(postings: DataFrame, open_lines: DataFrame | None, wanted, percent: int, limit: int) -> DataFrame:
+    """Up to ``limit`` earliest lines that each open line may match, and whether there are ``more``; null means all lines."""
+    found = postings.mapInArrow(_candidates(percent, limit, wanted), CANDIDATE)
+    if open_lines is not None:
+        found = found.join(open_lines, ["doc_id", "line"], "left_semi")
+    found = found.groupBy("doc_id", "line").agg(F.collect_set(F.struct("other_doc", "other_line")).alias("others"), F.max("more").alias("more"))
+    first = F.explode(F.slice(F.array_sort("others"), 1, limit)).alias("other")
+    return found.select("doc_id", "line", first, (F.col("more") | (F.size("others") > limit)).alias("more")).select("doc_id", "line", "other.*", "more")
+
+
 def _lines(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Document, place and text of every line of a batch."""
     parts = pc.split_pattern(batch["text"].cast(pa.large_string()), "\n")
@@ -263,39 +272,39 @@ def _meeting(rows: np.ndarray, rank: np.ndarray, percent: int):
         gap += 1
 
 
-def _pair_rows(later: np.ndarray, earlier: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
-    columns = [later["doc"], later["line"].astype(np.int32), earlier["doc"], earlier["line"].astype(np.int32), more]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "line", "other_doc", "other_line", "more"])
+def _candidates(percent: int, limit: int, wanted):
+    """The ``limit`` earliest lines that each line of a task may match, and whether there are ``more``.
 
-
-def _earliest_candidates(percent: int):
-    """The earliest line that each line may match, and whether there are more."""
+    With ``wanted``, only for the lines marked there.
+    """
 
     def candidates(batches):
         rows = unpacked(batches, POSTING)
         rank = _ranks(rows)
-        lowest, highest = np.full(len(rows), len(rows)), np.full(len(rows), -1)  # by rank
+        chosen = wanted.value[_line_hash(rows["doc"], rows["line"])] if wanted else None
+        more = np.zeros(len(rows), bool)  # by rank
+        waiting, count = [np.zeros(0, np.uint64)], 0
+
+        def earliest() -> np.ndarray:
+            pairs = np.unique(np.concatenate(waiting))
+            line = pairs >> np.uint64(32)
+            place = np.arange(len(pairs)) - np.searchsorted(line, line)
+            more[line[place >= limit].astype(np.int64)] = True
+            return pairs[place < limit]
+
         for later, earlier in _meeting(rows, rank, percent):
-            np.minimum.at(lowest, rank[later], rank[earlier])
-            np.maximum.at(highest, rank[later], rank[earlier])
+            keep = chosen[later] if wanted else slice(None)
+            waiting.append(rank[later[keep]].astype(np.uint64) << np.uint64(32) | rank[earlier[keep]].astype(np.uint64))
+            count += len(waiting[-1])
+            if count > PAIRS_AT_ONCE:
+                waiting, count = [earliest()], 0
+        pairs = earliest()
         at = np.zeros(len(rows), np.int64)
         at[rank] = np.arange(len(rows))
-        has = np.flatnonzero(highest >= 0)
-        yield _pair_rows(rows[at[has]], rows[at[lowest[has]]], lowest[has] != highest[has])
-
-    return candidates
-
-
-def _all_candidates(percent: int, wanted):
-    """All earlier lines that the ``wanted`` lines may match."""
-
-    def candidates(batches):
-        rows = unpacked(batches, POSTING)
-        chosen = wanted.value[_line_hash(rows["doc"], rows["line"])]
-        for later, earlier in _meeting(rows, _ranks(rows), percent):
-            keep = chosen[later]
-            if keep.any():
-                yield _pair_rows(rows[later[keep]], rows[earlier[keep]], np.zeros(keep.sum(), bool))
+        later, earlier = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(2**32 - 1)).astype(np.int64)
+        x, y = rows[at[later]], rows[at[earlier]]
+        columns = [x["doc"], x["line"].astype(np.int32), y["doc"], y["line"].astype(np.int32), more[later]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "line", "other_doc", "other_line", "more"])
 
     return candidates
 

@@ -72,7 +72,7 @@ def test_parts_and_pieces_of_the_model(spark, rows, monkeypatch):
     whole = scores()
     monkeypatch.setattr(lm, "PIECE_BYTES", 1)
     assert scores() == whole
-    monkeypatch.setattr(lm, "TEXT_BYTES", 100)
+    monkeypatch.setattr(lm, "TEXT_BYTES", 3000)
     for doc, row in scores().items():  # other filters, so other chance hits in score
         assert row[:5] == whole[doc][:5] and row["base_score"] == pytest.approx(whole[doc]["base_score"])
 

@@ -46,7 +46,10 @@ def rows():
     return out + [(-5, "A B c d e f\n\n a  b C d e f \nshort one\nshort one"), (1000, ""), (1001, "\n\n")]
 
 
-def test_equals_comparison_with_all_earlier_lines(spark, rows):
+@pytest.mark.parametrize("held", [line_dedup.PAIRS_AT_ONCE, 0])
+def test_equals_comparison_with_all_earlier_lines(spark, rows, monkeypatch, held):
+    monkeypatch.setattr(line_dedup, "PAIRS_AT_ONCE", held)
+    monkeypatch.setattr(line_dedup, "MORE_CANDIDATES", 2 if held else 8)
     docs = spark.createDataFrame([(*r, "clash", -1, "a", "b", "c") for r in rows], SCHEMA + ", removed string, _lines string, of string")
     got = line_dedup.drop_repeated_lines(docs)
     assert got.columns == docs.columns
