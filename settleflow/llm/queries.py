@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,14 @@ def word_tokenizer() -> str:
 
 
 def private_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with personal numbers and dates replaced; the key is the setting settleflow.pseudonymKey."""
-    return pseudonyms.pseudonymise(_documents(spark, folder), spark.conf.get("settleflow.pseudonymKey", "unset"))
+    """Documents with personal numbers and dates replaced.
+
+    The key is the setting settleflow.pseudonymKey.  Without one, a random key
+    is used and forgotten: values stay linked within this result only, and
+    nobody can undo them.
+    """
+    key = spark.conf.get("settleflow.pseudonymKey", None) or secrets.token_hex(16)
+    return pseudonyms.pseudonymise(_documents(spark, folder), key)
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

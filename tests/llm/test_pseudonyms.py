@@ -9,6 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from settleflow.llm.pseudonyms import pseudonymise
+from settleflow.llm.queries import private_values
 
 SCHEMA = "doc_id long, text string, n_replaced string"
 CARDS = ["4041894974608795", "4532 0151 1283 0366", "6011-0009-9013-9424", "378282246310005"]
@@ -86,3 +87,9 @@ def test_other_texts_stay(spark):
     assert pseudonymise(empty, "k").collect() == []
     plan = pseudonymise(empty.withColumn("text", F.col("text")), "k")._jdf.queryExecution().toString()
     assert "Python" not in plan
+
+
+def test_without_a_key_each_result_has_its_own(spark, tmp_path):
+    spark.createDataFrame([(1, f"{CARDS[0]} {CARDS[0]}", "")], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = (private_values(spark, str(tmp_path)).first()["text"].split(" ") for _ in range(2))
+    assert first[0] == first[1] != second[0] == second[1]
