@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from settleflow.llm import vector_search
@@ -45,3 +46,22 @@ def test_components_of_any_size(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vector_search.nearest(empty, empty, 5).collect() == []
+
+
+def test_a_task_returns_the_best_of_all_its_blocks():
+    rng = np.random.default_rng(4)
+    vectors, asked = rng.integers(-99, 99, (60, 4)), np.arange(3)
+
+    def block(ids):
+        low, width = vectors[ids].min(axis=0).astype(float), np.full(4, 200 / vector_search.CELLS)
+        cells = ((vectors[ids] - low) / width).astype(np.uint8)
+        parts = {"ids": ids, "vectors": vectors[ids].astype(np.int32), "cells": cells, "low": low, "width": width}
+        parts |= {"query_ids": asked, "queries": vectors[asked].astype(np.int32)}
+        return pa.RecordBatch.from_pylist([{"size": 4} | {name: part.tobytes() for name, part in parts.items()}])
+
+    got = [r for b in vector_search._search(2)(map(block, np.split(np.arange(60), 4))) for r in b.to_pylist()]
+    want = []
+    for q in asked:
+        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:2]
+        want += [{"query_id": q, "vec_id": i, "score": -s} for s, i in best]
+    assert got == want
