@@ -103,3 +103,11 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (3, 2)]
     got = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 130)}
+
+
+def test_rows_that_share_an_id_are_linked_by_their_own_texts(spark):
+    first, second = ([f"{kind}{i}" for i in range(60)] for kind in "ab")
+    texts = [(1, first), (1, second), (2, first[:-1]), (3, second[:-1])]
+    frame = spark.createDataFrame([(i, " ".join(words), "") for i, words in texts], SCHEMA)
+    found = near.near_documents(frame).select("doc_id", "component_id").distinct().collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1)]
