@@ -71,6 +71,37 @@ def test_line_that_matches_a_later_candidate_only(spark):
     assert sorted((r["doc_id"], r["text"]) for r in line_dedup.drop_repeated_lines(docs).collect()) == brute_force(enumerate(texts))
 
 
+def test_alike_lines_are_not_all_compared_with_each_other(spark, monkeypatch):
+    # The first line is close to all others, but matches none of them; the others match each other.
+    shared = [f"s{i}" for i in range(165)]
+    texts = [" ".join(shared + [f"a{i}" for i in range(35)])]
+    texts += [" ".join(shared + [f"b{i}" for i in range(33)] + [f"c{n}", f"d{n}"]) for n in range(60)]
+    compared, verified = [], line_dedup._verified
+
+    def counted(rows, pairs, percent):
+        compared.append(pairs.count())
+        return verified(rows, pairs, percent)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    docs = spark.createDataFrame([(i, t, "", -1) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted((r["doc_id"], r["text"]) for r in line_dedup.drop_repeated_lines(docs).collect()) == brute_force(enumerate(texts))
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_lines_that_share_frequent_words_only(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(150):
+        line = rng.sample(range(150), rng.choice([5, 7, 8, 15, 16, 21, 43, 64, 90]))
+        texts.append(" ".join(map(str, line)))
+        dropped = rng.randrange(len(line) // 3 + 1)
+        texts.append(" ".join(map(str, rng.sample(line, len(line) - dropped))))
+    docs = spark.createDataFrame([(i, t, "", -1) for i, t in enumerate(texts)], SCHEMA)
+    for percent in (75, 50):
+        got = line_dedup.drop_repeated_lines(docs, percent, 1)
+        assert sorted((r["doc_id"], r["text"]) for r in got.collect()) == brute_force(enumerate(texts), percent, 1)
+
+
 def test_more_lines_than_one_slice_of_a_batch_holds(spark):
     count = line_dedup.LINES_AT_ONCE + 3
     a, b = "one two three four five six", "red green blue black white grey"
