@@ -102,6 +102,23 @@ def test_lines_that_share_frequent_words_only(spark):
         assert sorted((r["doc_id"], r["text"]) for r in got.collect()) == brute_force(enumerate(texts), percent, 1)
 
 
+def test_lines_that_meet_by_chance_stay_in_their_task(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{i}" for i in rng.sample(range(200), 30)) for _ in range(600)]
+    met, stored = [], line_dedup.stored
+
+    def counted(df, name, keep=False):
+        table = stored(df, name, keep)
+        if name == "met":
+            met.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    docs = spark.createDataFrame([(i, t, "", -1) for i, t in enumerate(texts)], SCHEMA)
+    assert line_dedup.repeated_lines(docs).count() == 0
+    assert len(met) == 1 and met[0] < len(texts) // 10
+
+
 def test_more_lines_than_one_slice_of_a_batch_holds(spark):
     count = line_dedup.LINES_AT_ONCE + 3
     a, b = "one two three four five six", "red green blue black white grey"
