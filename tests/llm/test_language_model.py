@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +89,18 @@ def test_no_training_rows_and_no_rows(spark):
     row = lm.score_texts(docs, F.lit(True)).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0)
     assert lm.score_texts(docs.limit(0), F.lit(False)).collect() == []
+
+
+def test_a_task_counts_long_input_in_small_pieces():
+    texts = [" ".join(f"w{i}" for i in range(n, n + 1000)) for n in range(0, 500_000, 1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    try:
+        found = 0
+        for part in lm._count(64, 4)(batch for _ in range(6)):
+            found += sum(np.frombuffer(r, lm.COUNT)["count"].sum() for r in part["records"].to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 2 * 6 * (500_000 + len(texts))
+    assert peak < 100 << 20
