@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from settleflow.llm import line_dedup
@@ -138,3 +142,20 @@ def test_nulls_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert sorted(map(str, line_dedup.drop_repeated_lines(docs).collect())) == sorted(map(str, docs.collect()))
     assert line_dedup.drop_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_a_task_indexes_long_input_in_small_pieces():
+    rng = random.Random(8)
+    texts = ["\n".join(" ".join(f"w{rng.randrange(3000)}" for _ in range(60)) for _ in range(8)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(texts)], ["doc_id", "text"])
+    # Stands for a session: the function asks for a setting and a broadcast only.
+    context = SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value))
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name: "8"))
+    counts = np.full(1 << line_dedup.COUNT_BITS, 1000, np.uint32)
+    tracemalloc.start()
+    try:
+        sizes = [len(r) for part in line_dedup._index(session, counts, 75, 5)([batch]) for r in part["records"].to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes and peak < 55 << 20
