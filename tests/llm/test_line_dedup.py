@@ -80,18 +80,44 @@ def test_alike_lines_are_not_all_compared_with_each_other(spark, monkeypatch):
     shared = [f"s{i}" for i in range(165)]
     texts = [" ".join(shared + [f"a{i}" for i in range(35)])]
     texts += [" ".join(shared + [f"b{i}" for i in range(33)] + [f"c{n}", f"d{n}"]) for n in range(60)]
-    compared, verified = [], line_dedup._verified
+    compared, verified, matching = [], line_dedup._verified, line_dedup._matching
 
     def counted(rows, pairs, percent):
         compared.append(pairs.count())
         return verified(rows, pairs, percent)
 
+    def counted_again(rows, met, percent):
+        earlier = {(r["doc_id"], r["line"], place) for r in met.collect() for place in np.frombuffer(r["earlier"], line_dedup.PLACE).tolist()}
+        compared.append(len(earlier))
+        return matching(rows, met, percent)
+
     monkeypatch.setattr(line_dedup, "_verified", counted)
+    monkeypatch.setattr(line_dedup, "_matching", counted_again)
     docs = spark.createDataFrame([(i, t, "", -1) for i, t in enumerate(texts)], SCHEMA)
     assert sorted((r["doc_id"], r["text"]) for r in line_dedup.drop_repeated_lines(docs).collect()) == brute_force(enumerate(texts))
     assert sum(compared) < 10 * len(texts)
 
 
+def test_many_lines_that_nearly_match_do_not_become_pairs(spark, monkeypatch):
+    # Every line is close to all others, but only the last matches one: the 40th.
+    shared = [f"s{i}" for i in range(165)]
+    texts = [" ".join(shared + [f"{n}w{i}" for i in range(33)]) for n in range(60)]
+    texts.append(" ".join([*texts[40].split()[:-12], *(f"x{i}" for i in range(12))]))
+    tables, stored = {}, line_dedup.stored
+
+    def counted(df, name, keep=False):
+        table = stored(df, name, keep)
+        tables[name] = max(tables.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    monkeypatch.setattr(line_dedup, "LINES_IN_BLOCK", 7)
+    docs = spark.createDataFrame([(i, t, "", -1) for i, t in enumerate(texts)], SCHEMA)
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(60, 0)]
+    del tables["lines"]  # holds the counts of all words, too
+    assert max(tables.values()) < 10 * len(texts), tables
+
+
 def test_lines_that_share_frequent_words_only(spark):
     rng = random.Random(3)
     texts = []
